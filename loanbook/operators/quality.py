@@ -85,17 +85,27 @@ def numeric_moments(df: DataFrame, numeric=DEFAULT_RULES.numeric) -> DataFrame:
     )
 
 
-def outlier_predicates(df: DataFrame, numeric=DEFAULT_RULES.numeric, sigmas: float = 3.0) -> list:
-    """Per numeric field, a predicate that is true when the value lies strictly
-    outside mean +- sigmas x stddev.  The moments come from one scalar
-    subquery; a NULL or zero deviation flags nothing."""
-    if not numeric:
-        return []
+MOMENTS_COL = "_moments"
+
+
+def with_moments(df: DataFrame, numeric=DEFAULT_RULES.numeric) -> DataFrame:
+    """Attach the numeric fields' moments to every row as one struct column.
+
+    The moments are a single scalar subquery: Spark runs the one-row
+    aggregate once, then inlines it as a constant, so no join (and no cross
+    join) is needed and the data is scanned twice in all."""
     stats = moments_row(df, numeric)
     packed = stats.select(F.struct(*[F.col(c) for c in stats.columns]).alias("m")).scalar()
+    return df.withColumn(MOMENTS_COL, packed)
+
+
+def outlier_predicates(numeric=DEFAULT_RULES.numeric, sigmas: float = 3.0) -> list:
+    """Per numeric field, a predicate over a frame from :func:`with_moments`:
+    true when the value lies strictly outside mean +- sigmas x stddev.  A NULL
+    or zero deviation flags nothing; NULL and NaN are never outliers."""
     preds = []
     for i, f in enumerate(numeric):
-        m, s = packed[f"m{i}"], packed[f"s{i}"]
+        m, s = F.col(f"{MOMENTS_COL}.m{i}"), F.col(f"{MOMENTS_COL}.s{i}")
         x = F.col(f).cast("double")
         bound = s * F.lit(float(sigmas))
         out = (x > m + bound) | (x < m - bound)
@@ -106,22 +116,22 @@ def outlier_predicates(df: DataFrame, numeric=DEFAULT_RULES.numeric, sigmas: flo
 def outlier_counts(df: DataFrame, numeric=DEFAULT_RULES.numeric, sigmas: float = 3.0) -> DataFrame:
     """One row per numeric field: values strictly more than ``sigmas``
     deviations from the mean.  Outliers stay in the moments."""
-    preds = outlier_predicates(df, numeric, sigmas)
-    agg = df.agg(*[F.count_if(p).alias(f"o{i}") for i, p in enumerate(preds)]) if preds else None
-    if agg is None:
+    if not numeric:
         return df.sparkSession.createDataFrame([], "field string, outlier_count bigint")
+    preds = outlier_predicates(numeric, sigmas)
+    agg = with_moments(df, numeric).agg(*[F.count_if(p).alias(f"o{i}") for i, p in enumerate(preds)])
     return _long_rows(
         agg,
         [F.struct(F.lit(f).alias("field"), F.col(f"o{i}").alias("outlier_count")) for i, f in enumerate(numeric)],
     )
 
 
-def violations_expr(df: DataFrame, rules: Rules = DEFAULT_RULES, include_outliers: bool = True) -> Column:
-    """Array of ``null:FIELD`` then ``outlier:FIELD`` labels, in rule order."""
-    _require_columns(df, rules.required)
+def violations_expr(rules: Rules = DEFAULT_RULES, include_outliers: bool = True) -> Column:
+    """Array of ``null:FIELD`` then ``outlier:FIELD`` labels, in rule order;
+    outlier labels need a frame from :func:`with_moments`."""
     labels = [F.when(F.col(f).isNull(), F.lit(f"null:{f}")) for f in rules.required]
     if include_outliers:
-        preds = outlier_predicates(df, rules.numeric, rules.sigmas)
+        preds = outlier_predicates(rules.numeric, rules.sigmas)
         labels += [F.when(p, F.lit(f"outlier:{f}")) for f, p in zip(rules.numeric, preds)]
     if not labels:
         return F.array().cast("array<string>")
@@ -131,9 +141,11 @@ def violations_expr(df: DataFrame, rules: Rules = DEFAULT_RULES, include_outlier
 def flagged_rows(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every row failing a check, with its list of failed checks; repeated
     input rows give repeated output rows."""
-    v = violations_expr(df, rules)
+    _require_columns(df, rules.required)
+    v = violations_expr(rules)
+    src = with_moments(df, rules.numeric) if rules.numeric else df
     return (
-        df.select("loan_id", "batch_id", "received_at", v.alias("violations"))
+        src.select("loan_id", "batch_id", "received_at", v.alias("violations"))
         .where(F.size("violations") > 0)
     )
 
@@ -145,11 +157,12 @@ def validation_report(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     Status is true exactly when no required field holds a NULL; outliers
     are reported but never fail validation.  An empty table passes."""
     _require_columns(df, rules.required)
-    preds = outlier_predicates(df, rules.numeric, rules.sigmas)
+    preds = outlier_predicates(rules.numeric, rules.sigmas)
+    src = with_moments(df, rules.numeric) if rules.numeric else df
     aggs = [F.count(F.lit(1)).alias("total")]
     aggs += [F.count_if(F.col(f).isNull()).alias(f"n{i}") for i, f in enumerate(rules.required)]
     aggs += [F.count_if(p).alias(f"o{i}") for i, p in enumerate(preds)]
-    agg = df.agg(*aggs)
+    agg = src.agg(*aggs)
     null_sum = sum((F.col(f"n{i}") for i in range(len(rules.required))), F.lit(0))
     agg = agg.withColumn("ok", null_sum == 0)
 

@@ -8,8 +8,6 @@ Money sums skip NULL and NaN amounts.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,56 +138,55 @@ def score_histogram(scored: DataFrame, width: float = 50.0) -> DataFrame:
     return scored.groupBy(bucket.alias("bucket_start")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def _pair_stats(fields) -> tuple:
-    """Aggregates for a pairwise-complete Pearson matrix: per unordered pair
-    the co-moment and the two pair-filtered sums of squares; per field its own
-    count and sum of squares."""
-    aggs = []
+def _pair_entries(fields) -> Column:
+    """Per row, one ``(field_x, field_y, x, y)`` entry for every ordered field
+    pair (the diagonal included), NaN mapped to NULL."""
     vals = {f: finite(F.col(f).cast("double")) for f in fields}
-    for i, f in enumerate(fields):
-        aggs.append(F.regr_count(vals[f], vals[f]).alias(f"n_{i}_{i}"))
-        aggs.append(F.regr_sxx(vals[f], vals[f]).alias(f"xx_{i}_{i}"))
-    for (i, a), (j, b) in combinations(list(enumerate(fields)), 2):
-        # regr_* functions take (y, x) and use only rows where both are non-NULL.
-        aggs.append(F.regr_count(vals[b], vals[a]).alias(f"n_{i}_{j}"))
-        aggs.append(F.regr_sxy(vals[b], vals[a]).alias(f"xy_{i}_{j}"))
-        aggs.append(F.regr_sxx(vals[b], vals[a]).alias(f"xx_{i}_{j}"))
-        aggs.append(F.regr_syy(vals[b], vals[a]).alias(f"yy_{i}_{j}"))
-    return aggs
-
-
-def _matrix_entries(fields) -> list:
-    entries = []
-    for i, a in enumerate(fields):
-        for j, b in enumerate(fields):
-            if i == j:
-                ok = (F.col(f"n_{i}_{i}") >= 2) & (F.col(f"xx_{i}_{i}") > 0)
-                corr = F.when(ok, F.lit(1.0))
-            else:
-                p, q = (i, j) if i < j else (j, i)
-                n, xy, xx, yy = (F.col(f"{k}_{p}_{q}") for k in ("n", "xy", "xx", "yy"))
-                ok = (n >= 2) & (xx > 0) & (yy > 0)
-                corr = F.when(ok, xy / F.sqrt(xx * yy))
-            entries.append(
-                F.struct(F.lit(a).alias("field_x"), F.lit(b).alias("field_y"), corr.cast("double").alias("correlation"))
-            )
-    return entries
+    return F.array(
+        *[
+            F.struct(F.lit(a).alias("field_x"), F.lit(b).alias("field_y"), vals[a].alias("x"), vals[b].alias("y"))
+            for a in fields
+            for b in fields
+        ]
+    )
+
+
+def _pair_correlations(entries: DataFrame, keys: list) -> DataFrame:
+    """Pearson correlation per group and field pair over the rows where both
+    values are present.
+
+    Long form keeps the aggregate narrow (four buffers per group), so it
+    stays inside whole-stage codegen and combines map-side; ``regr_*`` use
+    only rows where both values are non-NULL and are numerically stable
+    (co-moment updates, not raw sums of squares)."""
+    g = entries.groupBy(*keys, "field_x", "field_y").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+    )
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    corr = F.when(
+        ok, F.when(F.col("field_x") == F.col("field_y"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    )
+    return g.select(*keys, "field_x", "field_y", corr.cast("double").alias("correlation"))
 
 
 def correlation_matrix(scored: DataFrame, fields=CORRELATION_FIELDS) -> DataFrame:
     """Pearson correlation of every ordered field pair over the rows where both
     values are neither NULL nor NaN; NULL below two rows or for a constant
-    field.  One scan computes all pairs."""
-    agg = scored.agg(*_pair_stats(fields))
-    return agg.select(F.inline(F.array(*_matrix_entries(fields))))
+    field.  The diagonal is exactly 1 where defined."""
+    entries = scored.select(F.inline(_pair_entries(fields)))
+    return _pair_correlations(entries, [])
 
 
 def correlation_by_purpose(scored: DataFrame, fields=CORRELATION_FIELDS) -> DataFrame:
-    """The correlation matrix per non-NULL loan purpose (exact text).  The pair
-    statistics are algebraic, so they combine map-side per purpose."""
+    """The correlation matrix per non-NULL loan purpose (exact text); the pair
+    statistics combine map-side per purpose, so a dominant purpose costs no
+    more than the others."""
     kept = scored.where(F.col("loan_purpose").isNotNull())
-    agg = kept.groupBy("loan_purpose").agg(*_pair_stats(fields))
-    return agg.select("loan_purpose", F.inline(F.array(*_matrix_entries(fields))))
+    entries = kept.select("loan_purpose", F.inline(_pair_entries(fields)))
+    return _pair_correlations(entries, ["loan_purpose"])
 
 
 def band_counts_columns(bands=DEFAULT_BANDS, band_col: str = "risk_category") -> list:
