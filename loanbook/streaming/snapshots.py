@@ -1,0 +1,50 @@
+"""Versioned table snapshots written from ``foreachBatch``.
+
+Micro-batch ``n`` reads the newest committed snapshot older than ``n``,
+computes the next state and writes it as version ``n`` (overwriting any
+partial attempt), then records the commit.  A replayed micro-batch has the
+same input (the streaming offset log pins it), so a replay rewrites the
+same version: the effect is exactly once.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _commits(root: str) -> str:
+    return f"{root.rstrip('/')}/_commits"
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v={version}"
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None):
+    """The newest committed version (older than ``before`` if given), or None."""
+    try:
+        commits = spark.read.schema("version long").json(_commits(root))
+    except AnalysisException:
+        return None
+    if before is not None:
+        commits = commits.where(F.col("version") < before)
+    row = commits.agg(F.max("version")).first()
+    return None if row is None else row[0]
+
+
+def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
+    return spark.read.parquet(version_path(root, version))
+
+
+def commit_version(spark: SparkSession, root: str, state: DataFrame, version: int) -> None:
+    state.write.mode("overwrite").parquet(version_path(root, version))
+    spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").json(_commits(root))
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame:
+    v = latest_version(spark, root)
+    if v is None:
+        raise FileNotFoundError(f"no committed snapshot under {root}")
+    return read_version(spark, root, v)
