@@ -166,3 +166,30 @@ SELECT n_pos, n_neg,
        CASE WHEN n_pos > 0 AND n_neg > 0 THEN 2 * (rsum - n_pos * (n_pos + 1) / 2.0) / (n_pos * n_neg) - 1 END AS gini
 FROM t
 """
+
+
+def fit_default_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Learn default-risk weights from observed outcomes; the coefficients are
+    saved (Parquet) for scoring and returned read back."""
+    from loanbook.operators import model
+
+    path = model_path or f"{tables.shared_work_dir(spark, 'fit_default_model')}/coefficients.parquet"
+    train = model.training_rows(current_book(spark, tables_dir), labels(spark, tables_dir))
+    model.fit_default_model(train).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def predict_default_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default probability of every current loan from the learned model."""
+    from loanbook.operators import model
+
+    coefficients = fit_default_model(spark, tables_dir)
+    return model.predict_default_probability(current_book(spark, tables_dir), coefficients)
+
+
+def default_model_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discrimination and calibration of the model on held-out loans."""
+    from loanbook.operators import model
+
+    train = model.training_rows(current_book(spark, tables_dir), labels(spark, tables_dir))
+    return model.holdout_evaluation(train)

@@ -72,8 +72,9 @@ def run_credit_job(
     loans = files.read_loans(spark, input_path, schema=schema)
     report = quality.validation_report(loans, rules).collect()
     quality.log_validation([r.asDict() for r in report], rules.name)
-    files.write_table(scoring.scored_loans(loans, rules), output_path, forbid_inside=input_path)
-    saved = files.read_loans(spark, output_path, schema=spark.createDataFrame([], SCORED_SCHEMA_DDL).schema)
+    scored = scoring.scored_loans(loans, rules)
+    files.write_table(scored, output_path, forbid_inside=input_path)
+    saved = files.read_loans(spark, output_path, schema=scored.schema)
     write_report_tables(saved, report_dir).collect()
     files.write_summary_record(reports.portfolio_summary(saved), summary_path)
     return files.read_summary_record(spark, summary_path)
