@@ -139,45 +139,81 @@ def score_histogram(scored: DataFrame, width: float = 50.0) -> DataFrame:
 
 
 def _pair_entries(fields) -> Column:
-    """Per row, one ``(field_x, field_y, x, y)`` entry for every ordered field
-    pair (the diagonal included), NaN mapped to NULL."""
-    vals = {f: finite(F.col(f).cast("double")) for f in fields}
-    return F.array(
-        *[
-            F.struct(F.lit(a).alias("field_x"), F.lit(b).alias("field_y"), vals[a].alias("x"), vals[b].alias("y"))
-            for a in fields
-            for b in fields
-        ]
-    )
-
-
-def _pair_correlations(entries: DataFrame, keys: list) -> DataFrame:
+    """Per row, one ``(i, j, x, y)`` entry for every unordered field pair
+    ``i <= j``; ``x`` and ``y`` are NULL unless both values are present (NaN
+    counts as missing), so every pair keeps a group even with no complete row."""
+    vals = [finite(F.col(f).cast("double")) for f in fields]
+    entries = []
+    for i in range(len(fields)):
+        for j in range(i, len(fields)):
+            both = vals[i].isNotNull() & vals[j].isNotNull()
+            entries.append(
+                F.struct(
+                    F.lit(i).alias("i"),
+                    F.lit(j).alias("j"),
+                    F.when(both, vals[i]).alias("x"),
+                    F.when(both, vals[j]).alias("y"),
+                )
+            )
+    return F.array(*entries)
+
+
+def _pair_correlations(entries: DataFrame, keys: list, fields) -> DataFrame:
     """Pearson correlation per group and field pair over the rows where both
     values are present.
 
-    Long form keeps the aggregate narrow (four buffers per group), so it
-    stays inside whole-stage codegen and combines map-side; ``regr_*`` use
-    only rows where both values are non-NULL and are numerically stable
-    (co-moment updates, not raw sums of squares)."""
-    g = entries.groupBy(*keys, "field_x", "field_y").agg(
-        F.regr_count("y", "x").alias("n"),
-        F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
+    Long form keeps the aggregate narrow (plain sums, minima and maxima per
+    group and pair), so it stays in whole-stage codegen and combines
+    map-side.  A field is constant over a pair's rows exactly when its
+    minimum equals its maximum; the matrix is mirrored from the unordered
+    pairs and its diagonal is exactly 1 where defined."""
+    g = entries.groupBy(*keys, "i", "j").agg(
+        F.count("x").alias("n"),
+        F.sum("x").alias("sx"),
+        F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"),
+        F.sum(F.col("y") * F.col("y")).alias("syy"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+        (F.min("x") < F.max("x")).alias("vx"),
+        (F.min("y") < F.max("y")).alias("vy"),
     )
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    corr = F.when(
-        ok, F.when(F.col("field_x") == F.col("field_y"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    n = F.col("n").cast("double")
+    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    cxx = F.greatest(F.col("sxx") - F.col("sx") * F.col("sx") / n, F.lit(0.0))
+    cyy = F.greatest(F.col("syy") - F.col("sy") * F.col("sy") / n, F.lit(0.0))
+    ok = (F.col("n") >= 2) & F.col("vx") & F.col("vy") & (cxx > 0) & (cyy > 0)
+    corr = F.when(ok, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+        F.least(F.greatest(cxy / F.sqrt(cxx * cyy), F.lit(-1.0)), F.lit(1.0))
+    ))
+    names = F.array(*[F.lit(f) for f in fields])
+    pairs = g.select(*keys, "i", "j", corr.cast("double").alias("correlation"))
+    mirrored = pairs.select(
+        *keys,
+        F.explode(
+            F.array_distinct(
+                F.array(
+                    F.struct(F.col("i").alias("a"), F.col("j").alias("b")),
+                    F.struct(F.col("j").alias("a"), F.col("i").alias("b")),
+                )
+            )
+        ).alias("p"),
+        "correlation",
+    )
+    return mirrored.select(
+        *keys,
+        F.element_at(names, F.col("p.a") + 1).alias("field_x"),
+        F.element_at(names, F.col("p.b") + 1).alias("field_y"),
+        "correlation",
     )
-    return g.select(*keys, "field_x", "field_y", corr.cast("double").alias("correlation"))
 
 
 def correlation_matrix(scored: DataFrame, fields=CORRELATION_FIELDS) -> DataFrame:
     """Pearson correlation of every ordered field pair over the rows where both
     values are neither NULL nor NaN; NULL below two rows or for a constant
     field.  The diagonal is exactly 1 where defined."""
-    entries = scored.select(F.inline(_pair_entries(fields)))
-    return _pair_correlations(entries, [])
+    # explode + field access runs cheaper than inline for this many entries.
+    entries = scored.select(F.explode(_pair_entries(fields)).alias("e")).select("e.i", "e.j", "e.x", "e.y")
+    return _pair_correlations(entries, [], fields)
 
 
 def correlation_by_purpose(scored: DataFrame, fields=CORRELATION_FIELDS) -> DataFrame:
@@ -185,8 +221,10 @@ def correlation_by_purpose(scored: DataFrame, fields=CORRELATION_FIELDS) -> Data
     statistics combine map-side per purpose, so a dominant purpose costs no
     more than the others."""
     kept = scored.where(F.col("loan_purpose").isNotNull())
-    entries = kept.select("loan_purpose", F.inline(_pair_entries(fields)))
-    return _pair_correlations(entries, ["loan_purpose"])
+    entries = kept.select("loan_purpose", F.explode(_pair_entries(fields)).alias("e")).select(
+        "loan_purpose", "e.i", "e.j", "e.x", "e.y"
+    )
+    return _pair_correlations(entries, ["loan_purpose"], fields)
 
 
 def band_counts_columns(bands=DEFAULT_BANDS, band_col: str = "risk_category") -> list:
