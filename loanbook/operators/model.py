@@ -52,20 +52,24 @@ def fit_default_model(train: DataFrame, reg: float = REG) -> DataFrame:
 
     The feature moments are one aggregate row; the fit itself iterates over
     the cached training rows on the executors."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for f in FEATURES:
-        aggs += [F.avg(f).alias(f"m_{f}"), F.stddev_samp(f).alias(f"s_{f}")]
-    m = train.agg(*aggs).first()
-    n = int(m["n"])
-    stats = {f: (m[f"m_{f}"], m[f"s_{f}"]) for f in FEATURES}
-    spark = train.sparkSession
-    schema = "term string, coefficient double, mean double, stddev double, n_train bigint"
-    if n == 0:
-        return spark.createDataFrame([], schema)
-    z = train.select(*_standardised(train, stats), "label")
-    vec = VectorAssembler(inputCols=[f"z_{f}" for f in FEATURES], outputCol="features").transform(z)
-    vec = vec.select("features", "label").persist()
+    # The training rows come from a window and a join; keep the narrow
+    # feature columns once instead of recomputing them for the moments and
+    # again for the fit.
+    narrow = train.select(*[F.col(f).cast("double").alias(f) for f in FEATURES], F.col("label").cast("double"))
+    narrow = narrow.persist()
     try:
+        aggs = [F.count(F.lit(1)).alias("n")]
+        for f in FEATURES:
+            aggs += [F.avg(f).alias(f"m_{f}"), F.stddev_samp(f).alias(f"s_{f}")]
+        m = narrow.agg(*aggs).first()
+        n = int(m["n"])
+        stats = {f: (m[f"m_{f}"], m[f"s_{f}"]) for f in FEATURES}
+        spark = train.sparkSession
+        schema = "term string, coefficient double, mean double, stddev double, n_train bigint"
+        if n == 0:
+            return spark.createDataFrame([], schema)
+        z = narrow.select(*_standardised(narrow, stats), "label")
+        vec = VectorAssembler(inputCols=[f"z_{f}" for f in FEATURES], outputCol="features").transform(z)
         lr = LogisticRegression(
             featuresCol="features",
             labelCol="label",
@@ -76,9 +80,9 @@ def fit_default_model(train: DataFrame, reg: float = REG) -> DataFrame:
             maxIter=1000,
             tol=1e-12,
         )
-        fitted = lr.fit(vec)
+        fitted = lr.fit(vec.select("features", "label"))
     finally:
-        vec.unpersist()
+        narrow.unpersist()
     rows = [("intercept", float(fitted.intercept), None, None, n)]
     rows += [
         (f, float(w), float(stats[f][0]), None if stats[f][1] is None else float(stats[f][1]), n)

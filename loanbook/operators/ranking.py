@@ -22,6 +22,10 @@ def auc(scored: DataFrame, score_col: str, label_col: str, buckets: int = AUC_BU
     per_score = scored.groupBy(F.col(score_col).alias("s")).agg(
         F.count_if(F.col(label_col) == 1).alias("pos"), F.count_if(F.col(label_col) == 0).alias("neg")
     )
+    # Three branches read the per-score table (cut points, range totals,
+    # in-range running totals).  Checkpointing it to the shared checkpoint
+    # folder computes the upstream joins once and cuts the lineage.
+    per_score = per_score.checkpoint(eager=True)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = per_score.agg(F.percentile_approx("s", probs, 10000).alias("c")).scalar()
     with_cuts = per_score.withColumn("_cuts", F.coalesce(cuts, F.array().cast("array<double>")))

@@ -193,3 +193,35 @@ def default_model_holdout_evaluation(spark: SparkSession, tables_dir: str) -> Da
 
     train = model.training_rows(current_book(spark, tables_dir), labels(spark, tables_dir))
     return model.holdout_evaluation(train)
+
+
+def merge_changes_into_table(
+    spark: SparkSession, loan_rows: DataFrame, changes: DataFrame, table_root: str
+) -> DataFrame:
+    """Upsert a batch of changes into the loan table kept under ``table_root``
+    (seeded from ``loan_rows`` on first use) and report what was done.
+
+    The table is a sequence of committed snapshots keyed by loan; a run folds
+    the changes into the newest snapshot by event order and commits the next
+    version, so rerunning with the same changes leaves the live table
+    unchanged.  Returns one row: ``n_live_loans``, ``n_tombstones`` and
+    ``n_ignored_changes`` (distinct changes whose op is unusable)."""
+    from pyspark.sql import functions as F
+
+    from loanbook.streaming import snapshots
+
+    latest = snapshots.latest_version(spark, table_root)
+    if latest is None:
+        seed = versions.winning_events(versions.record_events(loan_rows))
+        snapshots.commit_version(spark, table_root, seed, 0)
+        latest = 0
+    prev = snapshots.read_version(spark, table_root, latest)
+    merged = versions.winning_events(prev.unionByName(versions.change_events(changes)))
+    snapshots.commit_version(spark, table_root, merged, latest + 1)
+    state = snapshots.read_version(spark, table_root, latest + 1)
+    ignored = versions.ignored_changes(changes).agg(F.count(F.lit(1)).alias("n_ignored_changes"))
+    counts = state.agg(
+        F.count_if(~F.col("deleted")).alias("n_live_loans"), F.count_if(F.col("deleted")).alias("n_tombstones")
+    )
+    # Both sides are one-row aggregates; a constant key pairs them.
+    return counts.withColumn("_k", F.lit(1)).join(ignored.withColumn("_k", F.lit(1)), "_k").drop("_k")
