@@ -139,9 +139,9 @@ def holdout_evaluation(train_rows: DataFrame, fraction: float = 0.2, seed: int =
     )
     n_train = float(coefs[0]["n_train"]) if coefs else 0.0
     auc = ranking.auc(scored.withColumn("y", F.col("label").cast("int")), "p", "y")
-    # Both sides are single-row aggregates; joining them on a constant key
-    # pairs one row with one row.
-    metrics = overall.withColumn("_k", F.lit(1)).join(auc.select("auc", "gini").withColumn("_k", F.lit(1)), "_k", "left")
+    # The AUC is a one-row aggregate: attach it as a scalar subquery, not a join.
+    discrimination = auc.select(F.struct("auc", "gini")).scalar()
+    metrics = overall.withColumn("_d", discrimination).select("*", "_d.auc", "_d.gini")
     names = ["n_test", "brier_score", "log_loss", "mean_predicted", "observed_rate", "auc", "gini"]
     whole = metrics.select(
         F.inline(

@@ -219,9 +219,8 @@ def merge_changes_into_table(
     merged = versions.winning_events(prev.unionByName(versions.change_events(changes)))
     snapshots.commit_version(spark, table_root, merged, latest + 1)
     state = snapshots.read_version(spark, table_root, latest + 1)
-    ignored = versions.ignored_changes(changes).agg(F.count(F.lit(1)).alias("n_ignored_changes"))
-    counts = state.agg(
-        F.count_if(~F.col("deleted")).alias("n_live_loans"), F.count_if(F.col("deleted")).alias("n_tombstones")
-    )
-    # Both sides are one-row aggregates; a constant key pairs them.
-    return counts.withColumn("_k", F.lit(1)).join(ignored.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    n_ignored = versions.ignored_changes(changes).agg(F.count(F.lit(1))).scalar()
+    return state.agg(
+        F.count_if(~F.col("deleted")).alias("n_live_loans"),
+        F.count_if(F.col("deleted")).alias("n_tombstones"),
+    ).withColumn("n_ignored_changes", n_ignored)
