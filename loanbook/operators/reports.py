@@ -81,14 +81,17 @@ def amount_pivot(scored: DataFrame) -> DataFrame:
     )
 
 
-def amount_pivot_wide(scored: DataFrame, purposes=None) -> DataFrame:
-    """The same cells as a heat-map table: bands as rows, purposes as columns
-    in code-point order.  Passing ``purposes`` avoids Spark's extra job to
-    discover the pivot values."""
-    kept = scored.where(F.col("loan_purpose").isNotNull() & F.col("loan_amount").isNotNull() & ~F.isnan("loan_amount"))
+def amount_pivot_wide(scored: DataFrame, purposes) -> DataFrame:
+    """The same cells as a heat-map table for the given purposes: bands as
+    rows, purposes as columns in code-point order.
+
+    The purposes are an explicit list (for example the canonical ones): free
+    text makes the distinct purposes grow with the data, so discovering them
+    would pull an unbounded list to the driver and an unbounded number of
+    columns; :func:`amount_pivot` is the long form that scales."""
+    kept = scored.where(F.col("loan_purpose").isin(*purposes) & F.col("loan_amount").isNotNull() & ~F.isnan("loan_amount"))
     g = kept.groupBy("risk_category")
-    pv = g.pivot("loan_purpose", sorted(purposes) if purposes is not None else None)
-    return pv.agg(round_half_even(F.avg("loan_amount"), 2))
+    return g.pivot("loan_purpose", sorted(purposes)).agg(round_half_even(F.avg("loan_amount"), 2))
 
 
 def monthly_metrics(scored: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ SCORED_SCHEMA_DDL = (
 
 def write_report_tables(scored: DataFrame, out_dir: str) -> DataFrame:
     """Write the four portfolio analyses of one scored table, each as its own
-    Parquet table (replaced on rerun), and return ``(report, n_rows)``."""
+    Parquet table (replaced on rerun), and return ``(report, n_rows)`` as a
+    lazy frame over the written tables."""
     builders = {
         "risk_share": reports.risk_share,
         "amount_pivot": reports.amount_pivot,
@@ -75,7 +76,7 @@ def run_credit_job(
     scored = scoring.scored_loans(loans, rules)
     files.write_table(scored, output_path, forbid_inside=input_path)
     saved = files.read_loans(spark, output_path, schema=scored.schema)
-    write_report_tables(saved, report_dir).collect()
+    write_report_tables(saved, report_dir)
     files.write_summary_record(reports.portfolio_summary(saved), summary_path)
     return files.read_summary_record(spark, summary_path)
 

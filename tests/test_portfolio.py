@@ -43,3 +43,24 @@ def test_scoring_keeps_rows_and_has_no_exchange(spark, tdir):
     df = portfolio.scored_loans(spark, tdir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan
+
+
+def test_amount_pivot_wide_matches_long_form(spark, tdir):
+    from loanbook.operators import reports, scoring
+    from loanbook.plans import tables
+    from loanbook.rules import LOAN_PURPOSES
+
+    wide = reports.amount_pivot_wide(scoring.score_only(tables.loan_records(spark, tdir)), LOAN_PURPOSES)
+    purposes = wide.columns[1:]
+    assert purposes == sorted(LOAN_PURPOSES)
+    cells = {}
+    for r in wide.collect():
+        for p in purposes:
+            if r[p] is not None:
+                cells[(r["risk_category"], p)] = r[p]
+    long_form = {
+        (r.risk_category, r.loan_purpose): r.mean_amount
+        for r in portfolio.amount_pivot(spark, tdir).collect()
+        if r.loan_purpose in LOAN_PURPOSES
+    }
+    assert cells == long_form
