@@ -85,7 +85,12 @@ def run_credit_job(
 
 
 def run_credit_job_on(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The end-to-end credit job over the loan table, returning its summary."""
+    """The end-to-end credit job over the loan table under the ``default``
+    rule set and band set of the configuration tables, returning its summary."""
+    from loanbook.rules import band_set_from_table, rules_from_table
+
+    bands = band_set_from_table(tables.load(spark, tables_dir, "risk_bands"), "default")
+    rules = rules_from_table(tables.load(spark, tables_dir, "rule_sets"), "default", bands)
     work = tables.shared_work_dir(spark, "run_credit_job")
     return run_credit_job(
         spark,
@@ -93,6 +98,7 @@ def run_credit_job_on(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{work}/scored.parquet",
         f"{work}/reports",
         f"{work}/summary.json",
+        rules,
     )
 
 

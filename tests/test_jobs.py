@@ -128,3 +128,20 @@ def test_empty_summary_has_one_row(spark):
     rows = reports.portfolio_summary(df).collect()
     assert len(rows) == 1 and rows[0].total_loans == 0 and rows[0].total_loan_value is None
     assert dict(rows[0].risk_distribution) == {}
+
+
+def test_credit_job_on_tables_matches_summary(spark, tdir):
+    got = jobs.run_credit_job_on(spark, tdir).first()
+    want = portfolio.portfolio_summary(spark, tdir).first()
+    assert got.total_loans == want.total_loans
+    assert dict(got.risk_distribution) == dict(want.risk_distribution)
+    assert abs(got.avg_loan_duration - want.avg_loan_duration) < 1e-9
+
+
+def test_default_rules_table_matches_constants(spark, tdir):
+    from loanbook.rules import DEFAULT_RULES, band_set_from_table, rules_from_table
+
+    bands = band_set_from_table(tables.load(spark, tdir, "risk_bands"), "default")
+    rules = rules_from_table(tables.load(spark, tdir, "rule_sets"), "default", bands)
+    assert rules.required == DEFAULT_RULES.required and rules.numeric == DEFAULT_RULES.numeric
+    assert rules.weights == DEFAULT_RULES.weights and bands.bands == DEFAULT_RULES.bands.bands
