@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanbook.workspace import checkpoint_base
+
 AUC_BUCKETS = 256
 
 
@@ -25,6 +27,7 @@ def auc(scored: DataFrame, score_col: str, label_col: str, buckets: int = AUC_BU
     # Three branches read the per-score table (cut points, range totals,
     # in-range running totals).  Checkpointing it to the shared checkpoint
     # folder computes the upstream joins once and cuts the lineage.
+    checkpoint_base(scored.sparkSession)
     per_score = per_score.checkpoint(eager=True)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = per_score.agg(F.percentile_approx("s", probs, 10000).alias("c")).scalar()

@@ -9,11 +9,13 @@ A folder holds one Parquet dataset per table, named ``<table>.parquet``:
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from loanbook.workspace import checkpoint_base, shared_work_dir
+
+
 LOAN_RECORD_COLUMNS = (
     "loan_id",
     "customer_id",
@@ -60,15 +62,3 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def loan_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "loan_records")
-
-
-def shared_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for a job's outputs inside the cluster's shared
-    checkpoint folder (``spark.checkpoint.dir``).
-
-    The folder is never machine-local: executors on any host can read what
-    another wrote.  Each call gets a new sub-folder, so runs never collide."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return f"{base.rstrip('/')}/loanbook/{purpose}/{uuid.uuid4().hex}"
