@@ -5,6 +5,8 @@ from loanbook.functions.columns import (
     finite,
     is_finite,
     keyed_uniform,
+    money,
+    money_sum,
     month_label,
     readable_date,
     round_half_even,
@@ -16,6 +18,8 @@ __all__ = [
     "finite",
     "is_finite",
     "keyed_uniform",
+    "money",
+    "money_sum",
     "month_label",
     "readable_date",
     "round_half_even",

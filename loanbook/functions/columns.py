@@ -76,3 +76,21 @@ def keyed_uniform(seed: int, name: str, *cols: ColumnOrName) -> Column:
     h = F.xxhash64(F.lit(seed), F.lit(name), *[_col(c) for c in cols])
     bits = F.shiftright(h, 12).bitwiseAND(F.lit((1 << 52) - 1))
     return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
+
+
+MONEY_TYPE = "decimal(38,10)"
+
+
+def money(c: ColumnOrName) -> Column:
+    """A finite amount as an exact decimal (NULL for NULL, NaN or infinity).
+
+    Doubles convert through their shortest decimal text, so an amount
+    written with up to 10 decimals converts exactly; sums of such decimals are
+    exact and independent of row order and partitioning, unlike double sums."""
+    return finite(_col(c)).try_cast(MONEY_TYPE)
+
+
+def money_sum(c: ColumnOrName) -> Column:
+    """Aggregate: exact sum of the finite amounts, rounded once to double
+    (NULL when there are none)."""
+    return F.sum(money(c)).cast("double")

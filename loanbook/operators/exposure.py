@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.functions import finite
+from loanbook.functions import finite, money_sum
 from loanbook.operators.reports import worst_band
 
 
@@ -22,7 +22,7 @@ def customer_exposure(current_scored: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("n_loans"),
-            F.sum(amount).alias("total_amount"),
+            money_sum("loan_amount").alias("total_amount"),
             F.max(amount).alias("max_amount"),
             F.avg(finite(F.col("risk_score"))).alias("mean_risk_score"),
             worst_band().alias("worst_band"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.functions import finite, month_label, readable_date, round_half_even
+from loanbook.functions import finite, money, money_sum, month_label, readable_date, round_half_even
 from loanbook.operators.scoring import band_rank_expr
 from loanbook.rules import DEFAULT_BANDS
 
@@ -45,7 +45,7 @@ def risk_share(scored: DataFrame) -> DataFrame:
 
 
 def _money_sum(c: str = "loan_amount") -> Column:
-    return F.sum(finite(F.col(c)))
+    return money_sum(c)
 
 
 def portfolio_summary(scored: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def portfolio_summary(scored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.sum("loan_duration_days").alias("dur_sum"),
         F.count("loan_duration_days").alias("dur_n"),
-        _money_sum().alias("amount"),
+        F.sum(money("loan_amount")).alias("amount"),
     )
     return per_band.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_loans"),
@@ -66,7 +66,7 @@ def portfolio_summary(scored: DataFrame) -> DataFrame:
             "risk_distribution"
         ),
         (F.sum("dur_sum") / F.sum("dur_n")).alias("avg_loan_duration"),
-        F.sum("amount").alias("total_loan_value"),
+        F.sum("amount").cast("double").alias("total_loan_value"),
         F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss").alias("report_time"),
     )
 
@@ -115,9 +115,8 @@ def cumulative_monthly_value(monthly: DataFrame) -> DataFrame:
     The running total is a window over the already aggregated months, whose
     count is bounded by the calendar, not by the data."""
     w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return monthly.select(
-        "month", "total_loan_amount", F.sum("total_loan_amount").over(w).alias("cumulative_amount")
-    )
+    running = F.sum(F.col("total_loan_amount").try_cast("decimal(38,10)")).over(w).cast("double")
+    return monthly.select("month", "total_loan_amount", running.alias("cumulative_amount"))
 
 
 def monthly_risk_distribution(scored: DataFrame) -> DataFrame:
@@ -245,13 +244,13 @@ def summary_by_source(scored: DataFrame, manifest: DataFrame) -> DataFrame:
     neither drop nor duplicate loan rows and moves little data."""
     per_batch = scored.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        _money_sum().alias("amount"),
+        F.sum(money("loan_amount")).alias("amount"),
         *band_counts_columns(),
     )
     joined = per_batch.join(manifest.select("batch_id", "source_system"), "batch_id", "left")
     return joined.groupBy("source_system").agg(
         F.sum("n_rows").alias("n_rows"),
-        F.sum("amount").alias("total_loan_value"),
+        F.sum("amount").cast("double").alias("total_loan_value"),
         F.sum("n_low").alias("n_low"),
         F.sum("n_medium").alias("n_medium"),
         F.sum("n_high").alias("n_high"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.functions import finite, readable_date
+from loanbook.functions import finite, money, money_sum, readable_date
 from loanbook.operators import quality, reports, scoring
 from loanbook.plans.tables import LOAN_RECORDS_SCHEMA
 from loanbook.rules import DEFAULT_RULES
@@ -121,7 +121,7 @@ def stream_monthly_metrics(spark, source_dir, sink_dir, checkpoint, lateness: st
         rows.withWatermark("month_start", lateness)
         .groupBy("month_start")
         .agg(
-            F.coalesce(F.sum(finite(F.col("loan_amount"))), F.lit(0.0)).alias("total_loan_amount"),
+            F.coalesce(money_sum("loan_amount"), F.lit(0.0)).alias("total_loan_amount"),
             F.avg(finite(F.col("risk_score"))).alias("avg_risk_score"),
             F.avg("loan_duration_days").alias("avg_loan_duration"),
             F.count(F.lit(1)).alias("n_rows"),
@@ -144,7 +144,7 @@ def incremental_portfolio_summary(spark, source_dir, summary_path, checkpoint, o
         F.count(F.lit(1)).alias("n"),
         F.sum("loan_duration_days").alias("dur_sum"),
         F.count("loan_duration_days").alias("dur_n"),
-        F.sum(finite(F.col("loan_amount"))).alias("amount"),
+        F.sum(money("loan_amount")).alias("amount"),
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -152,7 +152,7 @@ def incremental_portfolio_summary(spark, source_dir, summary_path, checkpoint, o
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_loans"),
             F.map_from_entries(F.sort_array(F.collect_list(F.struct("risk_category", "n")))).alias("risk_distribution"),
             (F.sum("dur_sum") / F.sum("dur_n")).alias("avg_loan_duration"),
-            F.sum("amount").alias("total_loan_value"),
+            F.sum("amount").cast("double").alias("total_loan_value"),
             F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss").alias("report_time"),
         )
         files.write_summary_record(summary, summary_path)
