@@ -9,7 +9,7 @@ from loanbook.operators import exposure, outcomes, scoring, versions
 from loanbook.operators.quality import VALUE_COLUMNS
 from loanbook.plans import tables
 from loanbook.plans.portfolio import SCORED_LOANS_SQL
-from loanbook.plans.sqltext import finite_sql, readable_date_sql
+from loanbook.plans.sqltext import finite_sql, money_sum_sql, readable_date_sql
 
 
 def current_book(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def customer_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CUSTOMER_EXPOSURE_SQL = f"""
-SELECT customer_id, count(*) AS n_loans, sum({finite_sql('loan_amount')}) AS total_amount,
+SELECT customer_id, count(*) AS n_loans, {money_sum_sql('loan_amount')} AS total_amount,
        max({finite_sql('loan_amount')}) AS max_amount, avg({finite_sql('risk_score')}) AS mean_risk_score,
        CASE max(CASE risk_category WHEN 'Low Risk' THEN 1 WHEN 'Medium Risk' THEN 2 WHEN 'High Risk' THEN 3 END)
          WHEN 1 THEN 'Low Risk' WHEN 2 THEN 'Medium Risk' WHEN 3 THEN 'High Risk' END AS worst_band

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import reports, scoring
 from loanbook.plans import tables
-from loanbook.plans.sqltext import band_sql, finite_sql, readable_date_sql, score_sql
+from loanbook.plans.sqltext import band_sql, finite_sql, money_sum_sql, readable_date_sql, score_sql
 from loanbook.rules import DEFAULT_BANDS, DEFAULT_RULES
 
 
@@ -103,7 +103,7 @@ def portfolio_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 PORTFOLIO_TOTALS_SQL = f"""
 SELECT count(*) AS total_loans,
        avg(loan_duration_days) AS avg_loan_duration,
-       sum({finite_sql('loan_amount')}) AS total_loan_value
+       {money_sum_sql('loan_amount')} AS total_loan_value
 FROM ({SCORED_LOANS_SQL})
 """
 
@@ -131,7 +131,7 @@ def monthly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 MONTHLY_METRICS_SQL = f"""
 SELECT strftime({readable_date_sql('start_date')}, '%Y-%m') AS month,
-       coalesce(sum({finite_sql('loan_amount')}), 0) AS total_loan_amount,
+       coalesce({money_sum_sql('loan_amount')}, 0) AS total_loan_amount,
        avg({finite_sql('risk_score')}) AS avg_risk_score,
        avg(loan_duration_days) AS avg_loan_duration
 FROM ({SCORED_LOANS_SQL})
@@ -147,8 +147,8 @@ def cumulative_monthly_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CUMULATIVE_MONTHLY_VALUE_SQL = f"""
 SELECT month, total_loan_amount,
-       sum(total_loan_amount) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-         AS cumulative_amount
+       CAST(sum(CAST(total_loan_amount AS DECIMAL(38, 10)))
+            OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS cumulative_amount
 FROM ({MONTHLY_METRICS_SQL})
 """
 
@@ -160,7 +160,7 @@ def monthly_risk_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
 
 MONTHLY_RISK_DISTRIBUTION_SQL = f"""
 SELECT strftime({readable_date_sql('start_date')}, '%Y-%m') AS month, risk_category,
-       count(*) AS n_rows, coalesce(sum({finite_sql('loan_amount')}), 0) AS total_loan_amount
+       count(*) AS n_rows, coalesce({money_sum_sql('loan_amount')}, 0) AS total_loan_amount
 FROM ({SCORED_LOANS_SQL})
 WHERE {readable_date_sql('start_date')} IS NOT NULL
 GROUP BY ALL
@@ -212,7 +212,7 @@ def summary_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SUMMARY_BY_SOURCE_SQL = f"""
-SELECT m.source_system, count(*) AS n_rows, sum({finite_sql('s.loan_amount')}) AS total_loan_value,
+SELECT m.source_system, count(*) AS n_rows, {money_sum_sql('s.loan_amount')} AS total_loan_value,
        count(*) FILTER (WHERE s.risk_category = 'Low Risk') AS n_low,
        count(*) FILTER (WHERE s.risk_category = 'Medium Risk') AS n_medium,
        count(*) FILTER (WHERE s.risk_category = 'High Risk') AS n_high

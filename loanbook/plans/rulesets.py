@@ -77,14 +77,14 @@ def _band_of_sql(score: str, band_set: str) -> str:
 SCORE_ALL_RULE_SETS_SQL = f"""
 WITH {_set_scores_sql()}
 SELECT s.rule_set, {_band_of_sql('s.score', "'default'")} AS risk_category, count(*) AS n_rows,
-       sum(CASE WHEN NOT isnan(r.loan_amount) THEN r.loan_amount END) AS total_loan_value
+       CAST(sum(CAST(CASE WHEN NOT isnan(r.loan_amount) THEN r.loan_amount END AS DECIMAL(38, 10))) AS DOUBLE) AS total_loan_value
 FROM s JOIN r USING (rid) GROUP BY ALL
 """
 
 BAND_WITH_BAND_SETS_SQL = f"""
 WITH {_set_scores_sql()}, sets AS (SELECT DISTINCT band_set FROM bands)
 SELECT sets.band_set, {_band_of_sql('s.score', 'sets.band_set')} AS label, count(*) AS n_rows,
-       sum(CASE WHEN NOT isnan(r.loan_amount) THEN r.loan_amount END) AS total_loan_value
+       CAST(sum(CAST(CASE WHEN NOT isnan(r.loan_amount) THEN r.loan_amount END AS DECIMAL(38, 10))) AS DOUBLE) AS total_loan_value
 FROM s JOIN r USING (rid) CROSS JOIN sets WHERE s.rule_set = 'default' GROUP BY ALL
 """
 

@@ -36,3 +36,8 @@ def band_sql(score: str, bands) -> str:
     )
     fallback = bands.fallback
     return f"(CASE {whens} ELSE '{fallback}' END)" if whens else f"'{fallback}'"
+
+
+def money_sum_sql(col: str) -> str:
+    """Exact sum of the finite amounts, rounded once to double."""
+    return f"CAST(sum(CAST({finite_sql(col)} AS DECIMAL(38, 10))) AS DOUBLE)"
