@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# A readable date text: yyyy-mm-dd, optionally followed by one space and a
-# valid hh:mm:ss time.  Surrounding white space is trimmed first.
-READABLE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$"
+# White space trimmed around date texts: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -22,14 +22,23 @@ def _col(c: ColumnOrName) -> Column:
 
 def trimmed(c: ColumnOrName) -> Column:
     """Text with surrounding white space (spaces, tabs, line breaks) removed."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def readable_date(c: ColumnOrName) -> Column:
-    """The date a text means, or NULL when it is missing, malformed or not a
-    real calendar day (``2023-02-30``).  Never raises under ANSI mode."""
+    """The date a text means: after trimming, ``yyyy-mm-dd`` optionally
+    followed by one space and a valid ``hh:mm:ss``.  NULL when the text is
+    missing, malformed or not a real calendar day (``2023-02-30``); never
+    raises under ANSI mode.
+
+    Spark's strict datetime parser checks the fields, and fixed lengths (10,
+    or 19 with a time) pin their widths, so no regular expression runs per
+    row."""
     t = trimmed(c)
-    return F.when(t.rlike(READABLE_DATE_PATTERN), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+    n = F.length(t)
+    day = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
+    timed = (n == 19) & (F.substring(t, 11, 1) == F.lit(" ")) & F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    return F.when((n == 10) | timed, day)
 
 
 def month_label(date_col: ColumnOrName) -> Column:

@@ -140,56 +140,74 @@ def score_histogram(scored: DataFrame, width: float = 50.0) -> DataFrame:
     return scored.groupBy(bucket.alias("bucket_start")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def _pair_entries(fields) -> Column:
-    """Per row, one ``(i, j, x, y)`` entry for every unordered field pair
-    ``i <= j``; ``x`` and ``y`` are NULL unless both values are present (NaN
-    counts as missing), so every pair keeps a group even with no complete row."""
+def _pattern_sums(df: DataFrame, keys: list, fields) -> DataFrame:
+    """Rows grouped by which fields are present (NULL and NaN are missing; at
+    most 2^k patterns): count, sums, sums of squares, cross sums, minima and
+    maxima per pattern.  Within a pattern every pair of present fields is
+    complete, so these few rows hold all pairwise-complete statistics, and
+    the per-row work is one narrow aggregate with no row expansion."""
     vals = [finite(F.col(f).cast("double")) for f in fields]
+    mask = sum((F.when(v.isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, v in enumerate(vals)), F.lit(0))
+    pre = df.select(*keys, mask.alias("mask"), *[v.alias(f"v{i}") for i, v in enumerate(vals)])
+    k = len(fields)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i in range(k):
+        x = F.col(f"v{i}")
+        aggs += [F.sum(x).alias(f"s{i}"), F.sum(x * x).alias(f"q{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+    for i in range(k):
+        for j in range(i + 1, k):
+            aggs.append(F.sum(F.col(f"v{i}") * F.col(f"v{j}")).alias(f"c{i}_{j}"))
+    return pre.groupBy(*keys, "mask").agg(*aggs)
+
+
+def _pair_correlations(patterns: DataFrame, keys: list, fields) -> DataFrame:
+    """Pearson correlation per group and ordered field pair from the pattern
+    rows: a pair's statistics are the sums over the patterns holding both
+    fields.  A field is constant over the pair's rows exactly when its
+    minimum equals its maximum there; the diagonal is exactly 1 where
+    defined.  Only the pattern rows (at most 2^k per group) are expanded."""
+    k = len(fields)
     entries = []
-    for i in range(len(fields)):
-        for j in range(i, len(fields)):
-            both = vals[i].isNotNull() & vals[j].isNotNull()
+    for i in range(k):
+        for j in range(i, k):
+            both = (F.col("mask").bitwiseAND(F.lit((1 << i) | (1 << j)))) == F.lit((1 << i) | (1 << j))
+            cross = F.col(f"q{i}") if i == j else F.col(f"c{i}_{j}")
+            parts = {
+                "n": F.col("n"), "sx": F.col(f"s{i}"), "sy": F.col(f"s{j}"), "sxx": F.col(f"q{i}"),
+                "syy": F.col(f"q{j}"), "sxy": cross, "lox": F.col(f"lo{i}"), "hix": F.col(f"hi{i}"),
+                "loy": F.col(f"lo{j}"), "hiy": F.col(f"hi{j}"),
+            }
             entries.append(
                 F.struct(
                     F.lit(i).alias("i"),
                     F.lit(j).alias("j"),
-                    F.when(both, vals[i]).alias("x"),
-                    F.when(both, vals[j]).alias("y"),
+                    *[F.when(both, v).alias(name) for name, v in parts.items()],
                 )
             )
-    return F.array(*entries)
-
-
-def _pair_correlations(entries: DataFrame, keys: list, fields) -> DataFrame:
-    """Pearson correlation per group and field pair over the rows where both
-    values are present.
-
-    Long form keeps the aggregate narrow (plain sums, minima and maxima per
-    group and pair), so it stays in whole-stage codegen and combines
-    map-side.  A field is constant over a pair's rows exactly when its
-    minimum equals its maximum; the matrix is mirrored from the unordered
-    pairs and its diagonal is exactly 1 where defined."""
-    g = entries.groupBy(*keys, "i", "j").agg(
-        F.count("x").alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("y") * F.col("y")).alias("syy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        (F.min("x") < F.max("x")).alias("vx"),
-        (F.min("y") < F.max("y")).alias("vy"),
+    pairs = patterns.select(*keys, F.inline(F.array(*entries)))
+    g = pairs.groupBy(*keys, "i", "j").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+        F.sum("sx").alias("sx"),
+        F.sum("sy").alias("sy"),
+        F.sum("sxx").alias("sxx"),
+        F.sum("syy").alias("syy"),
+        F.sum("sxy").alias("sxy"),
+        (F.min("lox") < F.max("hix")).alias("vx"),
+        (F.min("loy") < F.max("hiy")).alias("vy"),
     )
     n = F.col("n").cast("double")
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
     cxx = F.greatest(F.col("sxx") - F.col("sx") * F.col("sx") / n, F.lit(0.0))
     cyy = F.greatest(F.col("syy") - F.col("sy") * F.col("sy") / n, F.lit(0.0))
-    ok = (F.col("n") >= 2) & F.col("vx") & F.col("vy") & (cxx > 0) & (cyy > 0)
-    corr = F.when(ok, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
-        F.least(F.greatest(cxy / F.sqrt(cxx * cyy), F.lit(-1.0)), F.lit(1.0))
-    ))
+    ok = (F.col("n") >= 2) & F.coalesce(F.col("vx") & F.col("vy"), F.lit(False)) & (cxx > 0) & (cyy > 0)
+    corr = F.when(
+        ok,
+        F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+            F.least(F.greatest(cxy / F.sqrt(cxx * cyy), F.lit(-1.0)), F.lit(1.0))
+        ),
+    )
     names = F.array(*[F.lit(f) for f in fields])
-    pairs = g.select(*keys, "i", "j", corr.cast("double").alias("correlation"))
-    mirrored = pairs.select(
+    ordered = g.select(
         *keys,
         F.explode(
             F.array_distinct(
@@ -199,9 +217,9 @@ def _pair_correlations(entries: DataFrame, keys: list, fields) -> DataFrame:
                 )
             )
         ).alias("p"),
-        "correlation",
+        corr.cast("double").alias("correlation"),
     )
-    return mirrored.select(
+    return ordered.select(
         *keys,
         F.element_at(names, F.col("p.a") + 1).alias("field_x"),
         F.element_at(names, F.col("p.b") + 1).alias("field_y"),
@@ -213,20 +231,15 @@ def correlation_matrix(scored: DataFrame, fields=CORRELATION_FIELDS) -> DataFram
     """Pearson correlation of every ordered field pair over the rows where both
     values are neither NULL nor NaN; NULL below two rows or for a constant
     field.  The diagonal is exactly 1 where defined."""
-    # explode + field access runs cheaper than inline for this many entries.
-    entries = scored.select(F.explode(_pair_entries(fields)).alias("e")).select("e.i", "e.j", "e.x", "e.y")
-    return _pair_correlations(entries, [], fields)
+    return _pair_correlations(_pattern_sums(scored, [], fields), [], fields)
 
 
 def correlation_by_purpose(scored: DataFrame, fields=CORRELATION_FIELDS) -> DataFrame:
-    """The correlation matrix per non-NULL loan purpose (exact text); the pair
-    statistics combine map-side per purpose, so a dominant purpose costs no
+    """The correlation matrix per non-NULL loan purpose (exact text); the
+    pattern sums combine map-side per purpose, so a dominant purpose costs no
     more than the others."""
     kept = scored.where(F.col("loan_purpose").isNotNull())
-    entries = kept.select("loan_purpose", F.explode(_pair_entries(fields)).alias("e")).select(
-        "loan_purpose", "e.i", "e.j", "e.x", "e.y"
-    )
-    return _pair_correlations(entries, ["loan_purpose"], fields)
+    return _pair_correlations(_pattern_sums(kept, ["loan_purpose"], fields), ["loan_purpose"], fields)
 
 
 def band_counts_columns(bands=DEFAULT_BANDS, band_col: str = "risk_category") -> list:
