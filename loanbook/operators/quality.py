@@ -247,19 +247,25 @@ def conflicting_loan_versions(df: DataFrame, value_columns=VALUE_COLUMNS) -> Dat
     columns that differ between versions (NULL differs from a value, NaN
     equals NaN).
 
-    One aggregate per loan: a field changed when its minimum and maximum
-    differ or when it is NULL in some versions only.  Repeated copies of a
-    version do not change either test, so no separate de-duplication pass is
-    needed."""
-    aggs = [
-        F.count_distinct("received_at").alias("n_versions"),
+    Two aggregates: the first reduces rows to one per version (repeated
+    copies collapse map-side) keeping each field's minimum, maximum and
+    non-NULL count; the second folds versions per loan.  A field changed when
+    its minimum and maximum differ or when it is NULL in some versions only.
+    Counting versions as rows of the first aggregate avoids a distinct
+    aggregate, which Spark would plan by duplicating every input row."""
+    per_version = [F.count(F.lit(1)).alias("_n")]
+    for i, c in enumerate(value_columns):
+        per_version += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}"), F.count(c).alias(f"_nn{i}")]
+    versions = df.groupBy("loan_id", "received_at").agg(*per_version)
+    per_loan = [
+        F.count(F.lit(1)).alias("n_versions"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
-        F.count(F.lit(1)).alias("_n"),
+        F.sum("_n").alias("_n"),
     ]
-    for i, c in enumerate(value_columns):
-        aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}"), F.count(c).alias(f"_nn{i}")]
-    g = df.groupBy("loan_id").agg(*aggs).where(F.col("n_versions") >= 2)
+    for i in range(len(value_columns)):
+        per_loan += [F.min(f"_lo{i}").alias(f"_lo{i}"), F.max(f"_hi{i}").alias(f"_hi{i}"), F.sum(f"_nn{i}").alias(f"_nn{i}")]
+    g = versions.groupBy("loan_id").agg(*per_loan).where(F.col("n_versions") >= 2)
     flags = []
     for i, c in enumerate(value_columns):
         changed = (~F.col(f"_lo{i}").eqNullSafe(F.col(f"_hi{i}"))) | (
