@@ -95,16 +95,24 @@ def ignored_changes(changes: DataFrame) -> DataFrame:
 
 def change_activity_by_month(changes: DataFrame) -> DataFrame:
     """Per UTC month of ``changed_at``: upserts, deletes, unusable changes and
-    distinct loans touched; each distinct change_id counts once."""
+    distinct loans touched; each distinct change_id counts once.
+
+    Rows equal in change_id are copies, so grouping by (month, loan, change,
+    op) collapses redeliveries map-side on four narrow columns; folding per
+    (month, loan) and then per month counts loans without a distinct
+    aggregate."""
     op = normalized_op(F.col("op"))
-    distinct = changes.dropDuplicates(["change_id"])
-    return (
-        distinct.select(month_label(utc_date(F.col("changed_at"))).alias("month"), op.alias("op"), "loan_id")
-        .groupBy("month")
-        .agg(
-            F.count_if(F.col("op") == "UPSERT").alias("n_upserts"),
-            F.count_if(F.col("op") == "DELETE").alias("n_deletes"),
-            F.count_if(~F.coalesce(F.col("op").isin("UPSERT", "DELETE"), F.lit(False))).alias("n_ignored"),
-            F.count_distinct("loan_id").alias("n_loans"),
-        )
+    month = month_label(utc_date(F.col("changed_at")))
+    distinct_changes = changes.select(month.alias("month"), "loan_id", "change_id", op.alias("op")).distinct()
+    usable = F.coalesce(F.col("op").isin("UPSERT", "DELETE"), F.lit(False))
+    per_loan = distinct_changes.groupBy("month", "loan_id").agg(
+        F.count_if(F.col("op") == "UPSERT").alias("u"),
+        F.count_if(F.col("op") == "DELETE").alias("d"),
+        F.count_if(~usable).alias("x"),
+    )
+    return per_loan.groupBy("month").agg(
+        F.sum("u").alias("n_upserts"),
+        F.sum("d").alias("n_deletes"),
+        F.sum("x").alias("n_ignored"),
+        F.count(F.lit(1)).alias("n_loans"),
     )
