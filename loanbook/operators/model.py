@@ -37,7 +37,7 @@ def training_rows(current_loans: DataFrame, labels: DataFrame) -> DataFrame:
     return complete_rows(joined).withColumn("label", F.col("defaulted").cast("double"))
 
 
-def _standardised(df: DataFrame, stats: dict) -> list:
+def _standardised(stats: dict) -> list:
     cols = []
     for f in FEATURES:
         mean, std = stats[f]
@@ -68,7 +68,7 @@ def fit_default_model(train: DataFrame, reg: float = REG) -> DataFrame:
         schema = "term string, coefficient double, mean double, stddev double, n_train bigint"
         if n == 0:
             return spark.createDataFrame([], schema)
-        z = narrow.select(*_standardised(narrow, stats), "label")
+        z = narrow.select(*_standardised(stats), "label")
         vec = VectorAssembler(inputCols=[f"z_{f}" for f in FEATURES], outputCol="features").transform(z)
         lr = LogisticRegression(
             featuresCol="features",

@@ -8,7 +8,6 @@ over the same tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanbook.operators import reports, scoring
 from loanbook.plans import tables

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import exposure, scoring, versions
-from loanbook.plans.tables import LOAN_RECORDS_SCHEMA
 from loanbook.streaming import snapshots
 from loanbook.streaming.loans import loan_stream
 
@@ -72,7 +71,3 @@ def stream_customer_exposure(
 
     stream = loan_stream(spark, source_dir)
     return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply), once)
-
-
-def empty_loans(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], LOAN_RECORDS_SCHEMA)

@@ -21,11 +21,12 @@ def loan_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
 
 
 def _start(writer, once: bool):
-    writer = writer.trigger(availableNow=True) if once else writer
-    return writer
+    """``once``: process every file that has arrived, then stop (availableNow)."""
+    return writer.trigger(availableNow=True) if once else writer
 
 
 def _run(query, once: bool):
+    """Wait for a ``once`` run to finish; return a continuous query running."""
     if once:
         query.awaitTermination()
     return query

@@ -1,6 +1,5 @@
 """Readers, writers and the whole credit job."""
 
-import json
 import os
 
 import pytest

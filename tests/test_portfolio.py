@@ -3,7 +3,7 @@
 import pytest
 
 from loanbook.plans import portfolio
-from tests.conftest import assert_matches_sql, rows_of_duck, rows_of_spark, close
+from tests.conftest import assert_matches_sql, close, rows_of_duck
 
 CASES = [
     ("scored_loans", portfolio.scored_loans, portfolio.SCORED_LOANS_SQL),
