@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions import finite, money_sum
 from loanbook.operators.reports import worst_band
+from loanbook.workspace import checkpoint_base
 
 
 def customer_exposure(current_scored: DataFrame) -> DataFrame:
@@ -40,3 +41,29 @@ def top_customers_by_exposure(exposure: DataFrame, k: int = 100) -> DataFrame:
     return top.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"), "customer_id", "n_loans", "total_amount"
     )
+
+
+def exposure_concentration(exposure: DataFrame, top: int = 10) -> DataFrame:
+    """How concentrated current lending is across borrowers: one row with the
+    number of borrowers with an amount, the total, the Herfindahl-Hirschman
+    index (sum of squared shares), and the shares of the largest borrower
+    and of the ``top`` largest.  The sums run in one aggregate; the top
+    borrowers come from a per-partition top-k."""
+    checkpoint_base(exposure.sparkSession)
+    # Two aggregates read the per-borrower table; checkpointing it to the
+    # shared checkpoint folder computes the loan-level work once.
+    funded = exposure.where(F.col("total_amount").isNotNull()).checkpoint(eager=True)
+    top_sum = funded.orderBy(F.col("total_amount").desc()).limit(top).agg(F.sum("total_amount")).scalar()
+    totals = funded.agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.sum("total_amount").alias("total_amount"),
+        F.sum(F.col("total_amount") * F.col("total_amount")).alias("_sq"),
+        F.max("total_amount").alias("_max"),
+    )
+    return totals.select(
+        "n_customers",
+        "total_amount",
+        (F.col("_sq") / (F.col("total_amount") * F.col("total_amount"))).alias("hhi"),
+        (F.col("_max") / F.col("total_amount")).alias("largest_share"),
+        (top_sum / F.col("total_amount")).alias(f"top{top}_share"),
+    )

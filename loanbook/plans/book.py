@@ -224,3 +224,36 @@ def merge_changes_into_table(
         F.count_if(~F.col("deleted")).alias("n_live_loans"),
         F.count_if(F.col("deleted")).alias("n_tombstones"),
     ).withColumn("n_ignored_changes", n_ignored)
+
+
+def delinquency_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrears (30+ and 90+ days past due) per risk band among labelled
+    current loans, to see whether the fixed-weight bands track repayment."""
+    return outcomes.delinquency_by_band(current_scored(spark, tables_dir), labels(spark, tables_dir))
+
+
+DELINQUENCY_BY_BAND_SQL = f"""
+SELECT risk_category, count(*) AS n_loans,
+       count(*) FILTER (WHERE l.days_past_due >= 30) AS n_dpd_30,
+       count(*) FILTER (WHERE l.days_past_due >= 90) AS n_dpd_90,
+       count(*) FILTER (WHERE l.days_past_due >= 30) / count(*) AS share_dpd_30,
+       count(*) FILTER (WHERE l.days_past_due >= 90) / count(*) AS share_dpd_90,
+       avg(l.days_past_due) AS mean_days_past_due
+FROM ({CURRENT_SCORED_SQL}) c JOIN ({OUTCOME_LABELS_SQL}) l USING (loan_id) GROUP BY risk_category
+"""
+
+
+def exposure_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Borrower concentration of current lending: HHI, largest and top-10 shares."""
+    return exposure.exposure_concentration(customer_exposure(spark, tables_dir), 10)
+
+
+EXPOSURE_CONCENTRATION_SQL = f"""
+WITH e AS (SELECT * FROM ({CUSTOMER_EXPOSURE_SQL}) WHERE total_amount IS NOT NULL)
+SELECT count(*) AS n_customers, sum(total_amount) AS total_amount,
+       sum(total_amount * total_amount) / (sum(total_amount) * sum(total_amount)) AS hhi,
+       max(total_amount) / sum(total_amount) AS largest_share,
+       (SELECT sum(total_amount) FROM (SELECT total_amount FROM e ORDER BY total_amount DESC LIMIT 10))
+         / sum(total_amount) AS top10_share
+FROM e
+"""

@@ -15,6 +15,8 @@ CASES = [
     ("band_default_rates", book.band_default_rates, book.BAND_DEFAULT_RATES_SQL),
     ("vintage_default_rates", book.vintage_default_rates, book.VINTAGE_DEFAULT_RATES_SQL),
     ("score_discrimination_auc", book.score_discrimination_auc, book.SCORE_DISCRIMINATION_AUC_SQL),
+    ("delinquency_by_band", book.delinquency_by_band, book.DELINQUENCY_BY_BAND_SQL),
+    ("exposure_concentration", book.exposure_concentration, book.EXPOSURE_CONCENTRATION_SQL),
     ("score_all_rule_sets", rulesets.score_all_rule_sets, rulesets.SCORE_ALL_RULE_SETS_SQL),
     ("band_with_band_sets", rulesets.band_with_band_sets, rulesets.BAND_WITH_BAND_SETS_SQL),
     ("band_migration_matrix", rulesets.band_migration_matrix, rulesets.BAND_MIGRATION_MATRIX_SQL),
