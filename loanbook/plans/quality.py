@@ -134,7 +134,9 @@ def duplicate_loan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DUPLICATE_LOAN_ROWS_SQL = """
 SELECT loan_id, received_at, count(*) AS n_copies FROM loan_records
-GROUP BY ALL HAVING count(*) > 1
+GROUP BY loan_id, customer_id, loan_amount, interest_rate, start_date, end_date, payment_frequency, loan_purpose,
+         credit_score, debt_to_income_ratio, payment_history_score, batch_id, received_at
+HAVING count(*) > 1
 """
 
 
