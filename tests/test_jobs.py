@@ -144,3 +144,21 @@ def test_default_rules_table_matches_constants(spark, tdir):
     rules = rules_from_table(tables.load(spark, tdir, "rule_sets"), "default", bands)
     assert rules.required == DEFAULT_RULES.required and rules.numeric == DEFAULT_RULES.numeric
     assert rules.weights == DEFAULT_RULES.weights and bands.bands == DEFAULT_RULES.bands.bands
+
+
+def test_report_tables_rerun_replaces(spark, tdir, tmp_path):
+    scored = scoring.scored_loans(tables.loan_records(spark, tdir))
+    out = str(tmp_path / "reports")
+    first = {r.report: r.n_rows for r in jobs.write_report_tables(scored, out).collect()}
+    second = {r.report: r.n_rows for r in jobs.write_report_tables(scored, out).collect()}
+    assert first == second and first["correlation_matrix"] == 36
+
+
+def test_csv_declared_schema_replaces_inference(spark, tdir, tmp_path):
+    path = str(tmp_path / "loans.csv")
+    files.write_table(tables.loan_records(spark, tdir), path)
+    inferred = files.read_loans(spark, path)
+    declared = files.read_loans(spark, path, schema=tables.LOAN_RECORDS_SCHEMA)
+    assert dict(declared.dtypes)["batch_id"] == "bigint" and dict(declared.dtypes)["start_date"] == "string"
+    assert dict(inferred.dtypes)["received_at"] == "timestamp"
+    assert declared.count() == inferred.count() == tables.loan_records(spark, tdir).count()
