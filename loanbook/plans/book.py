@@ -195,65 +195,43 @@ def default_model_holdout_evaluation(spark: SparkSession, tables_dir: str) -> Da
     return model.holdout_evaluation(train)
 
 
+LOAN_TABLE_BUCKETS = 64
+
+
+def _resolve_loans(rows: DataFrame) -> DataFrame:
+    from loanbook.sources.upserts import BUCKET
+
+    return versions.winning_events(rows, (BUCKET, "loan_id"))
+
+
 def merge_changes_into_table(
-    spark: SparkSession, loan_rows: DataFrame, changes: DataFrame, table_root: str
+    spark: SparkSession, loan_rows: DataFrame, changes: DataFrame, table_path: str, n_buckets: int = LOAN_TABLE_BUCKETS
 ) -> DataFrame:
-    """Upsert a batch of changes into the loan table kept under ``table_root``
-    (seeded from ``loan_rows`` on first use) and report what was done.
-
-    The table is a sequence of committed snapshots keyed by loan; a run folds
-    the changes into the newest snapshot by event order and commits the next
-    version, so rerunning with the same changes leaves the live table
-    unchanged.  Returns one row: ``n_live_loans``, ``n_tombstones`` and
-    ``n_ignored_changes`` (distinct changes whose op is unusable)."""
+    """Upsert a batch of changes into the loan table at ``table_path`` (created
+    from ``loan_rows`` on first use) and report what was done.
+
+    The table keeps one row per loan, tombstones of deleted loans included,
+    partitioned by loan-id bucket; only the buckets the changes touch are
+    rewritten.  Rerunning with the same changes leaves the table unchanged.
+    Returns one row: ``n_live_loans``, ``n_tombstones``, ``n_ignored_changes``
+    (distinct changes whose op is unusable) and ``n_buckets_rewritten``."""
     from pyspark.sql import functions as F
 
-    from loanbook.streaming import snapshots
-
-    latest = snapshots.latest_version(spark, table_root)
-    if latest is None:
-        seed = versions.winning_events(versions.record_events(loan_rows))
-        snapshots.commit_version(spark, table_root, seed, 0)
-        latest = 0
-    prev = snapshots.read_version(spark, table_root, latest)
-    merged = versions.winning_events(prev.unionByName(versions.change_events(changes)))
-    snapshots.commit_version(spark, table_root, merged, latest + 1)
-    state = snapshots.read_version(spark, table_root, latest + 1)
+    from loanbook.sources import upserts
+
+    if not upserts.exists(spark, table_path):
+        upserts.create(versions.record_events(loan_rows), table_path, "loan_id", n_buckets, _resolve_loans)
+    touched = upserts.upsert(spark, table_path, versions.change_events(changes), "loan_id", n_buckets, _resolve_loans)
+    state = upserts.read(spark, table_path)
     n_ignored = versions.ignored_changes(changes).agg(F.count(F.lit(1))).scalar()
     return state.agg(
         F.count_if(~F.col("deleted")).alias("n_live_loans"),
         F.count_if(F.col("deleted")).alias("n_tombstones"),
-    ).withColumn("n_ignored_changes", n_ignored)
-
+    ).withColumns({"n_ignored_changes": n_ignored, "n_buckets_rewritten": F.lit(len(touched))})
 
-def delinquency_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Arrears (30+ and 90+ days past due) per risk band among labelled
-    current loans, to see whether the fixed-weight bands track repayment."""
-    return outcomes.delinquency_by_band(current_scored(spark, tables_dir), labels(spark, tables_dir))
 
+def merged_loan_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The live loan table (tombstones removed) kept at ``table_path``."""
+    from loanbook.sources import upserts
 
-DELINQUENCY_BY_BAND_SQL = f"""
-SELECT risk_category, count(*) AS n_loans,
-       count(*) FILTER (WHERE l.days_past_due >= 30) AS n_dpd_30,
-       count(*) FILTER (WHERE l.days_past_due >= 90) AS n_dpd_90,
-       count(*) FILTER (WHERE l.days_past_due >= 30) / count(*) AS share_dpd_30,
-       count(*) FILTER (WHERE l.days_past_due >= 90) / count(*) AS share_dpd_90,
-       avg(l.days_past_due) AS mean_days_past_due
-FROM ({CURRENT_SCORED_SQL}) c JOIN ({OUTCOME_LABELS_SQL}) l USING (loan_id) GROUP BY risk_category
-"""
-
-
-def exposure_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Borrower concentration of current lending: HHI, largest and top-10 shares."""
-    return exposure.exposure_concentration(customer_exposure(spark, tables_dir), 10)
-
-
-EXPOSURE_CONCENTRATION_SQL = f"""
-WITH e AS (SELECT * FROM ({CUSTOMER_EXPOSURE_SQL}) WHERE total_amount IS NOT NULL)
-SELECT count(*) AS n_customers, sum(total_amount) AS total_amount,
-       sum(total_amount * total_amount) / (sum(total_amount) * sum(total_amount)) AS hhi,
-       max(total_amount) / sum(total_amount) AS largest_share,
-       (SELECT sum(total_amount) FROM (SELECT total_amount FROM e ORDER BY total_amount DESC LIMIT 10))
-         / sum(total_amount) AS top10_share
-FROM e
-"""
+    return versions.live_loans(upserts.read(spark, table_path))

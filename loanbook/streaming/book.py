@@ -1,9 +1,10 @@
 """Streaming upkeep of the loan book: change-feed merge and borrower exposure.
 
-Both keep a per-loan state table as versioned snapshots (see
-:mod:`loanbook.streaming.snapshots`); each micro-batch folds its events into
-the previous snapshot by event order, so late or redelivered events never
-overwrite newer state and replays have no second effect.
+Both fold each micro-batch's events into per-loan state by event order, so
+late or redelivered events never overwrite newer state and replays have no
+second effect.  The merged loan table is upserted by key into the loan-id
+buckets a micro-batch touches (:mod:`loanbook.sources.upserts`); exposure
+keeps versioned snapshots of the per-loan state (:mod:`loanbook.streaming.snapshots`).
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ from loanbook.operators import exposure, scoring, versions
 from loanbook.streaming import snapshots
 from loanbook.streaming.loans import loan_stream
 
-SEED_VERSION = -1
-
 CHANGES_SCHEMA = (
     "change_id bigint, loan_id string, op string, changed_at timestamp, customer_id string, loan_amount double, "
     "interest_rate double, start_date string, end_date string, payment_frequency string, loan_purpose string, "
@@ -31,28 +30,31 @@ def _run(writer, once: bool):
 
 
 def stream_merge_changes(
-    spark: SparkSession, loan_rows: DataFrame, changes_dir: str, table_root: str, checkpoint: str, once: bool = True
+    spark: SparkSession, loan_rows: DataFrame, changes_dir: str, table_path: str, checkpoint: str, once: bool = True
 ):
-    """Apply change files arriving in ``changes_dir`` to the loan table kept
-    under ``table_root``, seeded once from ``loan_rows``.  Each micro-batch
-    upserts its changes by key; tombstones of deleted loans are kept so an
-    older change arriving late cannot bring a loan back."""
-    if snapshots.latest_version(spark, table_root) is None:
-        seed = versions.winning_events(versions.record_events(loan_rows))
-        snapshots.commit_version(spark, table_root, seed, SEED_VERSION)
+    """Apply change files arriving in ``changes_dir`` to the loan table at
+    ``table_path`` (created once from ``loan_rows``).  Each micro-batch upserts
+    its changes by key into the buckets they touch; tombstones of deleted
+    loans are kept so an older change arriving late cannot bring a loan
+    back, and a replayed micro-batch resolves to the same rows."""
+    from loanbook.plans.book import LOAN_TABLE_BUCKETS, _resolve_loans
+    from loanbook.sources import upserts
+
+    if not upserts.exists(spark, table_path):
+        upserts.create(versions.record_events(loan_rows), table_path, "loan_id", LOAN_TABLE_BUCKETS, _resolve_loans)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = snapshots.read_version(spark, table_root, snapshots.latest_version(spark, table_root, before=batch_id))
-        merged = versions.winning_events(prev.unionByName(versions.change_events(batch)))
-        snapshots.commit_version(spark, table_root, merged, batch_id)
+        upserts.upsert(spark, table_path, versions.change_events(batch), "loan_id", LOAN_TABLE_BUCKETS, _resolve_loans)
 
     stream = spark.readStream.schema(CHANGES_SCHEMA).parquet(changes_dir)
     return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply), once)
 
 
-def merged_loan_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The live loan table (tombstones removed) of the newest snapshot."""
-    return versions.live_loans(snapshots.read_latest(spark, table_root))
+def merged_loan_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The live loan table (tombstones removed) kept at ``table_path``."""
+    from loanbook.sources import upserts
+
+    return versions.live_loans(upserts.read(spark, table_path))
 
 
 def stream_customer_exposure(
