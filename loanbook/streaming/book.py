@@ -2,18 +2,21 @@
 
 Both fold each micro-batch's events into per-loan state by event order, so
 late or redelivered events never overwrite newer state and replays have no
-second effect.  The merged loan table is upserted by key into the loan-id
-buckets a micro-batch touches (:mod:`loanbook.sources.upserts`); exposure
-keeps versioned snapshots of the per-loan state (:mod:`loanbook.streaming.snapshots`).
+second effect.  State and results are upserted by key into the hash
+buckets a micro-batch touches (:mod:`loanbook.sources.upserts`), so a
+micro-batch rewrites the touched buckets only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from loanbook.operators import exposure, scoring, versions
-from loanbook.streaming import snapshots
 from loanbook.streaming.loans import loan_stream
+from loanbook.workspace import checkpoint_base
+
+LOAN_STATE_BUCKETS = 64
 
 CHANGES_SCHEMA = (
     "change_id bigint, loan_id string, op string, changed_at timestamp, customer_id string, loan_amount double, "
@@ -57,19 +60,83 @@ def merged_loan_table(spark: SparkSession, table_path: str) -> DataFrame:
     return versions.live_loans(upserts.read(spark, table_path))
 
 
+EXPOSURE_BUCKETS = 64
+
+
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    from loanbook.sources.upserts import BUCKET
+
+    w = Window.partitionBy(BUCKET, "loan_id").orderBy(F.col("received_at").desc())
+    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def stream_customer_exposure(
-    spark: SparkSession, source_dir: str, state_root: str, exposure_dir: str, checkpoint: str, once: bool = True
+    spark: SparkSession, source_dir: str, state_path: str, exposure_path: str, checkpoint: str, once: bool = True
 ):
-    """Maintain per-borrower exposure while loan rows arrive: the latest
-    version of each loan replaces its earlier one (by ``received_at``, not by
-    arrival), then the exposure table is republished."""
+    """Maintain per-borrower exposure while loan rows arrive: a loan counts
+    with its latest version (greatest ``received_at``, whatever the arrival
+    order), and a re-sent version moves its amount, score and borrower.
+
+    Per micro-batch: the per-loan state is upserted into the loan-id buckets
+    the batch touches; the borrowers affected are the batch's borrowers and
+    the previous borrowers of its loans; only their customer buckets are
+    recomputed (from the state, column-pruned) and rewritten in the exposure
+    table with dynamic partition overwrite.  Every rewritten bucket carries
+    one marker row with a NULL borrower, so a bucket emptied by moves is
+    still replaced; :func:`read_exposure` drops the markers."""
+    from loanbook.sources import upserts
+    from loanbook.sources.upserts import BUCKET, bucket_of
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        v = snapshots.latest_version(spark, state_root, before=batch_id)
-        rows = batch if v is None else snapshots.read_version(spark, state_root, v).unionByName(batch)
-        snapshots.commit_version(spark, state_root, versions.current_loan_book(rows), batch_id)
-        current = snapshots.read_version(spark, state_root, batch_id)
-        exposure.customer_exposure(scoring.score_only(current)).write.mode("overwrite").parquet(exposure_dir)
+        keys = batch.select("loan_id", bucket_of("loan_id", LOAN_STATE_BUCKETS).alias(BUCKET)).distinct()
+        if upserts.exists(spark, state_path):
+            loan_buckets = sorted(r[0] for r in keys.select(BUCKET).distinct().collect())
+            previous = (
+                spark.read.parquet(state_path)
+                .where(F.col(BUCKET).isin(loan_buckets))
+                .join(keys, ["loan_id", BUCKET], "left_semi")
+                .select("customer_id")
+                .distinct()
+            )
+            # Read before the upsert replaces those files: checkpointed to the
+            # shared checkpoint folder (at most one row per borrower of the batch).
+            checkpoint_base(spark)
+            previous = previous.checkpoint(eager=True)
+            upserts.upsert(spark, state_path, batch, "loan_id", LOAN_STATE_BUCKETS, _latest_versions)
+        else:
+            previous = None
+            upserts.create(batch, state_path, "loan_id", LOAN_STATE_BUCKETS, _latest_versions)
+        affected = batch.select("customer_id")
+        if previous is not None:
+            affected = affected.unionByName(previous)
+        customer_bucket = bucket_of("customer_id", EXPOSURE_BUCKETS)
+        touched = sorted(
+            r[0] for r in affected.where(F.col("customer_id").isNotNull()).select(customer_bucket).distinct().collect()
+        )
+        if not touched:
+            return
+        state = upserts.read(spark, state_path)
+        loans = state.where(F.col("customer_id").isNotNull() & customer_bucket.isin(touched))
+        rows = exposure.customer_exposure(scoring.score_only(loans)).withColumn(BUCKET, customer_bucket)
+        markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
+        for name, dtype in rows.dtypes:
+            if name != BUCKET:
+                markers = markers.withColumn(name, F.lit(None).cast(dtype))
+        out = rows.unionByName(markers.select(*rows.columns))
+        (
+            out.repartition(BUCKET)
+            .write.partitionBy(BUCKET)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(exposure_path)
+        )
 
     stream = loan_stream(spark, source_dir)
     return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply), once)
+
+
+def read_exposure(spark: SparkSession, exposure_path: str) -> DataFrame:
+    """The exposure table maintained by :func:`stream_customer_exposure`."""
+    from loanbook.sources.upserts import BUCKET
+
+    return spark.read.parquet(exposure_path).where(F.col("customer_id").isNotNull()).drop(BUCKET)
