@@ -261,7 +261,7 @@ def exposure_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 EXPOSURE_CONCENTRATION_SQL = f"""
 WITH e AS (SELECT * FROM ({CUSTOMER_EXPOSURE_SQL}) WHERE total_amount IS NOT NULL)
-SELECT count(*) AS n_customers, sum(total_amount) AS total_amount,
+SELECT count(*) AS n_customers, CAST(sum(CAST(total_amount AS DECIMAL(38, 10))) AS DOUBLE) AS total_amount,
        sum(total_amount * total_amount) / (sum(total_amount) * sum(total_amount)) AS hhi,
        max(total_amount) / sum(total_amount) AS largest_share,
        (SELECT sum(total_amount) FROM (SELECT total_amount FROM e ORDER BY total_amount DESC LIMIT 10))
