@@ -227,11 +227,24 @@ def _pair_correlations(patterns: DataFrame, keys: list, fields) -> DataFrame:
     )
 
 
+def _empty_pattern(patterns: DataFrame) -> DataFrame:
+    """One pattern row with no field present: it adds nothing to any pair,
+    but makes every pair a group, so an empty table still yields the whole
+    matrix (of NULLs)."""
+    spark = patterns.sparkSession
+    cols = [
+        (F.lit(0) if name in ("mask", "n") else F.lit(None)).cast(dtype).alias(name) for name, dtype in patterns.dtypes
+    ]
+    return spark.range(1).select(*cols)
+
+
 def correlation_matrix(scored: DataFrame, fields=CORRELATION_FIELDS) -> DataFrame:
     """Pearson correlation of every ordered field pair over the rows where both
     values are neither NULL nor NaN; NULL below two rows or for a constant
-    field.  The diagonal is exactly 1 where defined."""
-    return _pair_correlations(_pattern_sums(scored, [], fields), [], fields)
+    field.  The diagonal is exactly 1 where defined; every pair has a row,
+    also for an empty table."""
+    patterns = _pattern_sums(scored, [], fields)
+    return _pair_correlations(patterns.unionByName(_empty_pattern(patterns)), [], fields)
 
 
 def correlation_by_purpose(scored: DataFrame, fields=CORRELATION_FIELDS) -> DataFrame:
