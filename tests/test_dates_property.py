@@ -1,28 +1,36 @@
 """The date reader against a plain-Python statement of the same rule, over
 generated date-like texts (padding, separators, impossible days, times)."""
 
-import datetime
 import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from loanbook.functions import readable_date
 
 WS = " \t\n\r\f\x0b"
 PATTERN = re.compile(r"\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?")
 
 
+def days_in_month(year, month):
+    # Proleptic Gregorian calendar, year 0 included (a leap year).
+    leap = year % 4 == 0 and (year % 100 != 0 or year % 400 == 0)
+    return [31, 29 if leap else 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31][month - 1]
+
+
 def expected(text):
+    """The ISO text of the date a text means, or None."""
     if text is None:
         return None
     t = text.strip(WS)
     if not PATTERN.fullmatch(t):
         return None
-    try:
-        return datetime.date(int(t[0:4]), int(t[5:7]), int(t[8:10]))
-    except ValueError:
+    year, month, day = int(t[0:4]), int(t[5:7]), int(t[8:10])
+    if not 1 <= month <= 12 or not 1 <= day <= days_in_month(year, month):
         return None
+    return t[0:10]
 
 
 digits = st.integers(min_value=0, max_value=99)
@@ -51,5 +59,12 @@ texts = st.one_of(
 @given(st.lists(texts, min_size=1, max_size=60))
 def test_readable_date_matches_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
-    got = [r.d for r in df.select(readable_date("t").alias("d")).collect()]
+    # Compared as text: year 0 is a valid date that Python's date type cannot hold.
+    got = [r.d for r in df.select(F.date_format(readable_date("t"), "yyyy-MM-dd").alias("d")).collect()]
     assert got == [expected(v) for v in values]
+
+
+def test_year_zero_and_leap_days(spark):
+    df = spark.createDataFrame([("0000-01-01",), ("0000-02-29",), ("1900-02-29",), ("2000-02-29",), ("2023-02-29",)], "t string")
+    got = [r.d for r in df.select(F.date_format(readable_date("t"), "yyyy-MM-dd").alias("d")).collect()]
+    assert got == ["0000-01-01", "0000-02-29", None, "2000-02-29", None]
