@@ -199,12 +199,11 @@ def _pair_correlations(patterns: DataFrame, keys: list, fields) -> DataFrame:
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
     cxx = F.greatest(F.col("sxx") - F.col("sx") * F.col("sx") / n, F.lit(0.0))
     cyy = F.greatest(F.col("syy") - F.col("sy") * F.col("sy") / n, F.lit(0.0))
-    ok = (F.col("n") >= 2) & F.coalesce(F.col("vx") & F.col("vy"), F.lit(False)) & (cxx > 0) & (cyy > 0)
-    corr = F.when(
-        ok,
-        F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
-            F.least(F.greatest(cxy / F.sqrt(cxx * cyy), F.lit(-1.0)), F.lit(1.0))
-        ),
+    varies = (F.col("n") >= 2) & F.coalesce(F.col("vx") & F.col("vy"), F.lit(False))
+    # The diagonal is 1 whenever the field varies; off the diagonal the
+    # co-moments must also be representable (|x| far from under/overflow).
+    corr = F.when(F.col("i") == F.col("j"), F.when(varies, F.lit(1.0))).otherwise(
+        F.when(varies & (cxx > 0) & (cyy > 0), F.least(F.greatest(cxy / F.sqrt(cxx * cyy), F.lit(-1.0)), F.lit(1.0)))
     )
     names = F.array(*[F.lit(f) for f in fields])
     ordered = g.select(

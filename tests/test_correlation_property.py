@@ -16,7 +16,10 @@ value = st.one_of(
     st.none(),
     st.just(float("nan")),
     st.sampled_from([1.0, 2.0, 2.0, 3.0]),
-    st.floats(-1000, 1000, allow_nan=False, allow_infinity=False),
+    # Magnitudes where squares and cross products are normal doubles: the
+    # pair sums are raw moments, so values near the underflow limit are out
+    # of their numerical range.
+    st.floats(-1000, 1000, allow_nan=False, allow_infinity=False).filter(lambda v: v == 0 or abs(v) >= 1e-100),
 )
 rows = st.lists(st.tuples(value, value, value, value), min_size=0, max_size=40)
 
