@@ -5,11 +5,13 @@ from loanbook.functions.columns import (
     finite,
     is_finite,
     keyed_uniform,
+    large_money,
     money,
     money_sum,
     month_label,
     readable_date,
     round_half_even,
+    total_money,
     trimmed,
 )
 
@@ -18,10 +20,12 @@ __all__ = [
     "finite",
     "is_finite",
     "keyed_uniform",
+    "large_money",
     "money",
     "money_sum",
     "month_label",
     "readable_date",
     "round_half_even",
+    "total_money",
     "trimmed",
 ]

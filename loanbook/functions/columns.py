@@ -91,15 +91,28 @@ MONEY_TYPE = "decimal(38,10)"
 
 
 def money(c: ColumnOrName) -> Column:
-    """A finite amount as an exact decimal (NULL for NULL, NaN or infinity).
+    """An amount below 1e18 as an exact decimal (NULL for NULL, NaN and ``large_money``).
 
     Doubles convert through their shortest decimal text, so an amount
     written with up to 10 decimals converts exactly; sums of such decimals are
     exact and independent of row order and partitioning, unlike double sums."""
-    return finite(_col(c)).try_cast(MONEY_TYPE)
+    x = finite(_col(c))
+    return F.when(F.abs(x) < 1e18, x).try_cast(MONEY_TYPE)
+
+
+def large_money(c: ColumnOrName) -> Column:
+    """An amount of 1e18 or more, or infinite, which only a double holds; else NULL."""
+    x = finite(_col(c))
+    return F.when(F.abs(x) >= 1e18, x)
+
+
+def total_money(exact: Column, large: Column) -> Column:
+    """The total of a sum of ``money`` and one of ``large_money``, as a double (NULL if both are)."""
+    exact = exact.cast("double")
+    return F.when(large.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + large)
 
 
 def money_sum(c: ColumnOrName) -> Column:
-    """Aggregate: exact sum of the finite amounts, rounded once to double
-    (NULL when there are none)."""
-    return F.sum(money(c)).cast("double")
+    """Aggregate: sum of all amounts that are neither NULL nor NaN, exact and
+    rounded once unless some are very large (NULL when there are none)."""
+    return total_money(F.sum(money(c)), F.sum(large_money(c)))

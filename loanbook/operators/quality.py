@@ -145,7 +145,7 @@ def flagged_rows(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     v = violations_expr(rules)
     src = with_moments(df, rules.numeric) if rules.numeric else df
     return (
-        src.select("loan_id", "batch_id", "received_at", v.alias("violations"))
+        src.select(*(c for c in ("loan_id", "batch_id", "received_at") if c in df.columns), v.alias("violations"))
         .where(F.size("violations") > 0)
     )
 
@@ -247,12 +247,15 @@ def conflicting_loan_versions(df: DataFrame, value_columns=VALUE_COLUMNS) -> Dat
     columns that differ between versions (NULL differs from a value, NaN
     equals NaN).
 
-    Two aggregates: the first reduces rows to one per version (repeated
+    Loans with several versions are found from the two key columns first, so
+    that values are only read and compared for those.  Two aggregates follow: the first reduces rows to one per version (repeated
     copies collapse map-side) keeping each field's minimum, maximum and
     non-NULL count; the second folds versions per loan.  A field changed when
     its minimum and maximum differ or when it is NULL in some versions only.
     Counting versions as rows of the first aggregate avoids a distinct
     aggregate, which Spark would plan by duplicating every input row."""
+    several = df.groupBy("loan_id").agg(F.min("received_at").alias("_a"), F.max("received_at").alias("_b")).where("_a < _b").select("loan_id")
+    df = df.join(several, "loan_id", "left_semi")
     per_version = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(value_columns):
         per_version += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}"), F.count(c).alias(f"_nn{i}")]

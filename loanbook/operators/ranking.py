@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from loanbook.workspace import checkpoint_base
 
-AUC_BUCKETS = 256
 
-
-def auc(scored: DataFrame, score_col: str, label_col: str, buckets: int = AUC_BUCKETS) -> DataFrame:
+def auc(scored: DataFrame, score_col: str, label_col: str, buckets: int | None = None) -> DataFrame:
     """Exact AUC of ``score_col`` for binary ``label_col`` (1 positive): the
     fraction of (positive, negative) pairs where the positive scores higher,
     ties counting one half.  One row: ``n_pos, n_neg, auc, gini``.
@@ -20,7 +18,9 @@ def auc(scored: DataFrame, score_col: str, label_col: str, buckets: int = AUC_BU
     approximate quantiles; negatives below each score are the negatives of
     lower buckets (a running total over ``buckets`` rows) plus the lower
     scores within its own bucket (a window per bucket).  No step moves all
-    rows to one task, and the result is exact whatever the cut points."""
+    rows to one task, and the result is exact whatever the cut points.
+    By default there are as many ranges as the session has shuffle partitions, at least 16."""
+    buckets = buckets or max(16, int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     per_score = scored.groupBy(F.col(score_col).alias("s")).agg(
         F.count_if(F.col(label_col) == 1).alias("pos"), F.count_if(F.col(label_col) == 0).alias("neg")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.functions import finite, money, money_sum, month_label, readable_date, round_half_even
+from loanbook.functions import finite, large_money, money, money_sum, month_label, readable_date, round_half_even, total_money
 from loanbook.operators.scoring import band_rank_expr
 from loanbook.rules import DEFAULT_BANDS
 
@@ -59,6 +59,7 @@ def portfolio_summary(scored: DataFrame) -> DataFrame:
         F.sum("loan_duration_days").alias("dur_sum"),
         F.count("loan_duration_days").alias("dur_n"),
         F.sum(money("loan_amount")).alias("amount"),
+        F.sum(large_money("loan_amount")).alias("large"),
     )
     return per_band.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_loans"),
@@ -66,7 +67,7 @@ def portfolio_summary(scored: DataFrame) -> DataFrame:
             "risk_distribution"
         ),
         (F.sum("dur_sum") / F.sum("dur_n")).alias("avg_loan_duration"),
-        F.sum("amount").cast("double").alias("total_loan_value"),
+        total_money(F.sum("amount"), F.sum("large")).alias("total_loan_value"),
         F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss").alias("report_time"),
     )
 
@@ -115,7 +116,7 @@ def cumulative_monthly_value(monthly: DataFrame) -> DataFrame:
     The running total is a window over the already aggregated months, whose
     count is bounded by the calendar, not by the data."""
     w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = F.sum(F.col("total_loan_amount").try_cast("decimal(38,10)")).over(w).cast("double")
+    running = total_money(F.sum(money("total_loan_amount")).over(w), F.sum(large_money("total_loan_amount")).over(w))
     return monthly.select("month", "total_loan_amount", running.alias("cumulative_amount"))
 
 
@@ -142,7 +143,7 @@ def score_histogram(scored: DataFrame, width: float = 50.0) -> DataFrame:
 
 def _pattern_sums(df: DataFrame, keys: list, fields) -> DataFrame:
     """Rows grouped by which fields are present (NULL and NaN are missing; at
-    most 2^k patterns): count, sums, sums of squares, cross sums, minima and
+    most 2^k patterns): count, means, variances, covariances, minima and
     maxima per pattern.  Within a pattern every pair of present fields is
     complete, so these few rows hold all pairwise-complete statistics, and
     the per-row work is one narrow aggregate with no row expansion."""
@@ -153,10 +154,10 @@ def _pattern_sums(df: DataFrame, keys: list, fields) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(k):
         x = F.col(f"v{i}")
-        aggs += [F.sum(x).alias(f"s{i}"), F.sum(x * x).alias(f"q{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+        aggs += [F.avg(x).alias(f"s{i}"), F.var_pop(x).alias(f"q{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
     for i in range(k):
         for j in range(i + 1, k):
-            aggs.append(F.sum(F.col(f"v{i}") * F.col(f"v{j}")).alias(f"c{i}_{j}"))
+            aggs.append(F.covar_pop(F.col(f"v{i}"), F.col(f"v{j}")).alias(f"c{i}_{j}"))
     return pre.groupBy(*keys, "mask").agg(*aggs)
 
 
@@ -185,13 +186,18 @@ def _pair_correlations(patterns: DataFrame, keys: list, fields) -> DataFrame:
                 )
             )
     pairs = patterns.select(*keys, F.inline(F.array(*entries)))
-    g = pairs.groupBy(*keys, "i", "j").agg(
+    # Means enter relative to one pattern's mean, so that large offsets don't cancel digits.
+    pair = Window.partitionBy(*keys, "i", "j")
+    dx, dy = F.col("sx") - F.min("sx").over(pair), F.col("sy") - F.min("sy").over(pair)
+    centred = pairs.withColumn("dx", dx).withColumn("dy", dy)
+    n_col = F.col("n")
+    g = centred.groupBy(*keys, "i", "j").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
-        F.sum("sx").alias("sx"),
-        F.sum("sy").alias("sy"),
-        F.sum("sxx").alias("sxx"),
-        F.sum("syy").alias("syy"),
-        F.sum("sxy").alias("sxy"),
+        F.sum(n_col * F.col("dx")).alias("sx"),
+        F.sum(n_col * F.col("dy")).alias("sy"),
+        F.sum(n_col * (F.col("sxx") + F.col("dx") * F.col("dx"))).alias("sxx"),
+        F.sum(n_col * (F.col("syy") + F.col("dy") * F.col("dy"))).alias("syy"),
+        F.sum(n_col * (F.col("sxy") + F.col("dx") * F.col("dy"))).alias("sxy"),
         (F.min("lox") < F.max("hix")).alias("vx"),
         (F.min("loy") < F.max("hiy")).alias("vy"),
     )
@@ -199,7 +205,8 @@ def _pair_correlations(patterns: DataFrame, keys: list, fields) -> DataFrame:
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
     cxx = F.greatest(F.col("sxx") - F.col("sx") * F.col("sx") / n, F.lit(0.0))
     cyy = F.greatest(F.col("syy") - F.col("sy") * F.col("sy") / n, F.lit(0.0))
-    varies = (F.col("n") >= 2) & F.coalesce(F.col("vx") & F.col("vy"), F.lit(False))
+    measured = ~F.isnan("sxx") & ~F.isnan("syy")  # infinite values have no correlation
+    varies = measured & (F.col("n") >= 2) & F.coalesce(F.col("vx") & F.col("vy"), F.lit(False))
     # The diagonal is 1 whenever the field varies; off the diagonal the
     # co-moments must also be representable (|x| far from under/overflow).
     corr = F.when(F.col("i") == F.col("j"), F.when(varies, F.lit(1.0))).otherwise(
@@ -270,12 +277,13 @@ def summary_by_source(scored: DataFrame, manifest: DataFrame) -> DataFrame:
     per_batch = scored.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(money("loan_amount")).alias("amount"),
+        F.sum(large_money("loan_amount")).alias("large"),
         *band_counts_columns(),
     )
     joined = per_batch.join(manifest.select("batch_id", "source_system"), "batch_id", "left")
     return joined.groupBy("source_system").agg(
         F.sum("n_rows").alias("n_rows"),
-        F.sum("amount").cast("double").alias("total_loan_value"),
+        total_money(F.sum("amount"), F.sum("large")).alias("total_loan_value"),
         F.sum("n_low").alias("n_low"),
         F.sum("n_medium").alias("n_medium"),
         F.sum("n_high").alias("n_high"),

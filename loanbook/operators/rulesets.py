@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions import money
+from loanbook.functions import money_sum
 from loanbook.operators import quality
 from loanbook.operators.scoring import band_expr, risk_score_expr
 from loanbook.rules import DEFAULT_BANDS, DEFAULT_RULES, BandSet, Rules
@@ -19,14 +19,14 @@ from loanbook.rules import DEFAULT_BANDS, DEFAULT_RULES, BandSet, Rules
 def _per_set_counts(df: DataFrame, entries: list, set_col: str, label_col: str) -> DataFrame:
     exploded = df.select(F.inline(F.array(*entries)))
     return exploded.groupBy(set_col, label_col).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum("amount").cast("double").alias("total_loan_value")
+        F.count(F.lit(1)).alias("n_rows"), money_sum("amount").alias("total_loan_value")
     )
 
 
 def score_all_rule_sets(loan_rows: DataFrame, rule_sets: list, bands: BandSet = DEFAULT_BANDS) -> DataFrame:
     """Rows and amount per band under each rule set's weights (sets without
     weights are skipped), all banded with the same band set."""
-    amount = money("loan_amount")
+    amount = F.col("loan_amount")
     entries = [
         F.struct(
             F.lit(r.name).alias("rule_set"),
@@ -46,7 +46,7 @@ def score_all_rule_sets(loan_rows: DataFrame, rule_sets: list, bands: BandSet =
 def band_with_band_sets(loan_rows: DataFrame, band_sets: list, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rows and amount per label of every band set, for the default score."""
     score = risk_score_expr(rules.weights)
-    amount = money("loan_amount")
+    amount = F.col("loan_amount")
     entries = [
         F.struct(F.lit(b.name).alias("band_set"), band_expr(score, b).alias("label"), amount.alias("amount"))
         for b in band_sets

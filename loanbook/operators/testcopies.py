@@ -1,4 +1,4 @@
-"""Reproducible test copies of a loan table and the synthetic loan source.
+"""Reproducible test copies of a loan table.
 
 Random decisions use :func:`loanbook.functions.keyed_uniform`, a hash of a
 seed, a draw name and row values, so they never depend on partitioning, task
@@ -7,13 +7,10 @@ order or retries: reruns on any cluster layout give the same rows.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions import clamp, keyed_uniform, round_half_even
-from loanbook.rules import LOAN_PURPOSES, PAYMENT_FREQUENCIES
 
 # Precision (decimals) and valid range of each numeric loan field.
 FIELD_DOMAINS = (
@@ -48,55 +45,3 @@ def inject_outliers(
     """Multiply ``column`` by ``factor`` in each row with probability ``p``."""
     u = keyed_uniform(seed, f"outlier:{column}", *df.columns)
     return df.withColumn(column, F.when(u < F.lit(p), F.col(column) * F.lit(float(factor))).otherwise(F.col(column)))
-
-
-def _normal(seed: int, name: str, key) -> F.Column:
-    """Standard normal draw by Box-Muller over two keyed uniforms."""
-    u1 = keyed_uniform(seed, f"{name}:a", key)
-    u2 = keyed_uniform(seed, f"{name}:b", key)
-    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
-
-
-def _categorical(u, values_probs) -> F.Column:
-    expr, cum = None, 0.0
-    for value, prob in values_probs[:-1]:
-        cum += prob
-        expr = F.when(u < cum, F.lit(value)) if expr is None else expr.when(u < cum, F.lit(value))
-    return expr.otherwise(F.lit(values_probs[-1][0]))
-
-
-def synth_loans(spark: SparkSession, n: int = 1000, seed: int = 42, partitions: int | None = None) -> DataFrame:
-    """A synthetic loan table of ``n`` rows built on ``spark.range``: ids,
-    start dates over 2023, terms of 180/365/730/1095 days, lognormal amounts,
-    normal rates and scores, category mixes, then rounding and clamping, 2%
-    blank credit scores and 1% five-fold amounts.  No shuffle; any number of
-    partitions gives the same rows."""
-    ids = spark.range(n, numPartitions=partitions) if partitions else spark.range(n)
-    key = F.col("id")
-    terms = F.array(*[F.lit(d) for d in (180, 365, 730, 1095)])
-    start = F.date_add(F.lit("2023-01-01").cast("date"), F.floor(keyed_uniform(seed, "start", key) * 366).cast("int"))
-    term = F.element_at(terms, (F.floor(keyed_uniform(seed, "term", key) * 4) + 1).cast("int"))
-    # Frequency and purpose mixes of the sample source.
-    freq = _categorical(keyed_uniform(seed, "freq", key), list(zip(PAYMENT_FREQUENCIES, (0.7, 0.1, 0.2))))
-    purpose = _categorical(keyed_uniform(seed, "purpose", key), list(zip(LOAN_PURPOSES, (0.4, 0.2, 0.2, 0.1, 0.1))))
-    df = ids.select(
-        "id",
-        F.format_string("LOAN%08d", key).alias("loan_id"),
-        F.format_string("CUST%06d", key).alias("customer_id"),
-        F.exp(F.lit(9.0) + F.lit(1.0) * _normal(seed, "amount", key)).alias("loan_amount"),
-        (F.lit(5.0) + F.lit(2.0) * _normal(seed, "rate", key)).alias("interest_rate"),
-        start.alias("start_date"),
-        F.date_add(start, term).alias("end_date"),
-        freq.alias("payment_frequency"),
-        purpose.alias("loan_purpose"),
-        (F.lit(700.0) + F.lit(100.0) * _normal(seed, "credit", key)).alias("credit_score"),
-        (F.lit(0.4) + F.lit(0.2) * _normal(seed, "dti", key)).alias("debt_to_income_ratio"),
-        (F.lit(85.0) + F.lit(15.0) * _normal(seed, "history", key)).alias("payment_history_score"),
-    )
-    df = round_clip(df)
-    df = df.withColumn("credit_score", F.when(keyed_uniform(seed, "blank", key) >= 0.02, F.col("credit_score")))
-    df = df.withColumn(
-        "loan_amount",
-        F.when(keyed_uniform(seed, "spike", key) < 0.01, F.col("loan_amount") * 5.0).otherwise(F.col("loan_amount")),
-    )
-    return df.drop("id")

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanbook.functions import trimmed
+
 from loanbook.functions import month_label
 from loanbook.operators.batches import utc_date
 from loanbook.operators.quality import VALUE_COLUMNS
@@ -35,7 +37,7 @@ def current_loan_book(loan_rows: DataFrame) -> DataFrame:
 
 def normalized_op(op: Column) -> Column:
     """Change operation after trimming white space and ignoring case."""
-    return F.upper(F.trim(op))
+    return F.upper(trimmed(op))
 
 
 def record_events(loan_rows: DataFrame) -> DataFrame:

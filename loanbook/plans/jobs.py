@@ -62,17 +62,22 @@ def run_credit_job(
 ) -> DataFrame:
     """Load, validate, score, save, summarise.
 
-    Reads the input by suffix; logs the validation report (a failure warns
-    and the job goes on); writes the scored table by suffix, refusing an
-    output equal to or inside the input; reads the saved table back so the
+    Refuses overlapping paths before it writes anything.  Reads the input by
+    suffix; saves the validation report and the flagged rows beside the other
+    reports (a failure only warns); writes the scored table by suffix; reads the saved table back so the
     summary and reports do not recompute the scoring from the input; writes
     the four report tables and the summary record; returns the summary row."""
     files.format_of_path(output_path)
-    if files.is_same_or_inside(output_path, input_path):
-        raise ValueError(f"output {output_path!r} is the input {input_path!r} or lies inside it")
+    paths = (input_path, output_path, report_dir, summary_path)
+    for i, path in enumerate(paths):
+        for other in paths[:i]:
+            if files.overlap(spark, path, other):
+                raise ValueError(f"{path!r} and {other!r} overlap")
     loans = files.read_loans(spark, input_path, schema=schema)
-    report = quality.validation_report(loans, rules).collect()
+    files.write_table(quality.validation_report(loans, rules), f"{report_dir.rstrip('/')}/validation_report.parquet")
+    report = spark.read.parquet(f"{report_dir.rstrip('/')}/validation_report.parquet").collect()
     quality.log_validation([r.asDict() for r in report], rules.name)
+    files.write_table(quality.flagged_rows(loans, rules), f"{report_dir.rstrip('/')}/flagged_rows.parquet")
     scored = scoring.scored_loans(loans, rules)
     files.write_table(scored, output_path, forbid_inside=input_path)
     saved = files.read_loans(spark, output_path, schema=scored.schema)

@@ -87,6 +87,8 @@ def rules_from_table(rule_sets: DataFrame, name: str, bands: BandSet = DEFAULT_B
         .dropDuplicates()
         .collect()
     )
+    if not rows:
+        raise ValueError(f"rule set {name!r} not found")
     by_role: dict = {"required": [], "numeric": [], "weight": []}
     for r in sorted(rows, key=lambda r: (r.role, r.rule_order)):
         if r.role in by_role:

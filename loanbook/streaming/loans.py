@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.functions import finite, money, money_sum, readable_date
+from loanbook.functions import finite, large_money, money, money_sum, readable_date, total_money
 from loanbook.operators import quality, reports, scoring
 from loanbook.plans.tables import LOAN_RECORDS_SCHEMA
 from loanbook.rules import DEFAULT_RULES
@@ -84,10 +84,17 @@ def stream_dedupe_records(spark, source_dir, sink_dir, checkpoint, once=True, ma
     """Pass each ``(loan_id, received_at)`` version on once.
 
     Rows may arrive in any order, so the seen keys are kept without a
-    watermark (use the RocksDB state store for large key sets)."""
+    watermark, in the RocksDB state store, which isn't bound by memory."""
+    provider, rocksdb = "spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, rocksdb)
     deduped = loan_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["loan_id", "received_at"])
     w = deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _run(_start(w, once).start(sink_dir), once)
+    try:
+        query = _start(w, once).start(sink_dir)
+    finally:
+        spark.conf.set(provider, before)
+    return _run(query, once)
 
 
 def stream_quarantine_invalid(spark, source_dir, clean_dir, quarantine_dir, checkpoint, once=True, max_files_per_trigger=None):
@@ -146,6 +153,7 @@ def incremental_portfolio_summary(spark, source_dir, summary_path, checkpoint, o
         F.sum("loan_duration_days").alias("dur_sum"),
         F.count("loan_duration_days").alias("dur_n"),
         F.sum(money("loan_amount")).alias("amount"),
+        F.sum(large_money("loan_amount")).alias("large"),
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -153,7 +161,7 @@ def incremental_portfolio_summary(spark, source_dir, summary_path, checkpoint, o
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_loans"),
             F.map_from_entries(F.sort_array(F.collect_list(F.struct("risk_category", "n")))).alias("risk_distribution"),
             (F.sum("dur_sum") / F.sum("dur_n")).alias("avg_loan_duration"),
-            F.sum("amount").cast("double").alias("total_loan_value"),
+            total_money(F.sum("amount"), F.sum("large")).alias("total_loan_value"),
             F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss").alias("report_time"),
         )
         files.write_summary_record(summary, summary_path)

@@ -119,10 +119,3 @@ def test_merge_job_rerun_is_idempotent(spark, tdir, tmp_path):
     assert sorted(map(repr, book.merged_loan_table(spark, root).collect())) == live1
     want = sorted(map(repr, book.merge_loan_changes(spark, tdir).collect()))
     assert live1 == want
-
-
-def test_customer_ids_never_truncate(spark):
-    df = testcopies.synth_loans(spark, 3, 1)
-    assert [r.customer_id for r in df.orderBy("loan_id").collect()] == ["CUST000000", "CUST000001", "CUST000002"]
-    big = spark.range(1234567, 1234568).select(F.format_string("CUST%06d", "id").alias("c")).first().c
-    assert big == "CUST1234567"

@@ -62,8 +62,3 @@ def test_correlation_like_pandas(spark):
                 assert got[(a, b)] is None
             else:
                 assert math.isclose(got[(a, b)], w, rel_tol=1e-12, abs_tol=1e-12)
-
-
-def test_synthetic_source_has_no_shuffle(spark):
-    plan = testcopies.synth_loans(spark, 100, 42)._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan and "PythonUDF" not in plan

@@ -108,15 +108,3 @@ def test_inject_outliers_exact_factor(spark, tdir):
     p = 0.01
     assert abs(changed / n - p) <= 4 * math.sqrt(p * (1 - p) / n) + 0.002
     assert cols
-
-
-def test_synth_loans_layout_independent(spark):
-    a = testcopies.synth_loans(spark, 2000, 42, partitions=1)
-    b = testcopies.synth_loans(spark, 2000, 42, partitions=7)
-    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
-    stats = a.agg(
-        F.min("credit_score"), F.max("credit_score"), F.min("interest_rate"), F.max("interest_rate"),
-        F.count_if(F.col("credit_score").isNull()),
-    ).first()
-    assert stats[0] >= 300 and stats[1] <= 850 and stats[2] >= 1 and stats[3] <= 15
-    assert 10 <= stats[4] <= 80
