@@ -68,7 +68,7 @@ def test_credit_job_on_three_rows(spark, tmp_path):
     scored = spark.read.parquet(str(tmp_path / "scored.parquet")).orderBy("loan_id").collect()
     assert [round(r.risk_score, 2) for r in scored] == [-279.91, -259.88, -319.94]
     assert [r.loan_duration_days for r in scored] == [365, 365, 366]
-    assert sorted(os.listdir(tmp_path / "reports")) == sorted(f"{n}.parquet" for n in jobs.REPORTS)
+    assert sorted(os.listdir(tmp_path / "reports")) == sorted(f"{n}.parquet" for n in (*jobs.REPORTS, "validation_report", "flagged_rows"))
     with pytest.raises(ValueError):
         jobs.run_credit_job(spark, src, src + "/x.parquet", str(tmp_path / "r"), str(tmp_path / "s.json"), REDUCED)
 
