@@ -8,8 +8,10 @@ slots are filled, later arrivals can't matter, so a text needs few arrivals
 however long it is.  Equal bands of slots give candidate pairs, and the exact
 Jaccard similarity of the two shingle sets decides.
 
-In a bucket of equal bands, one member is first compared with all others; only
-members that this leaves in different classes are then compared with each other.
+In a bucket of equal bands, one member is first compared with all others.  Only
+members that this leaves in different classes are then compared with each other: in
+small buckets as pairs, in large ones block by block inside a task, which
+returns similar pairs only.
 """
 
 from __future__ import annotations
@@ -22,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.components import components
-from loanbook.llm.tables import documents, stored
+from loanbook.llm.tables import documents, keep_ids, stored
 from loanbook.llm.words import distinct_shingles, mix, slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+SMALL_BUCKET, BLOCK = 16, 512
 BANDS, BAND_SLOTS = 32, 6  # a pair at the similarity 0.8 shares no band once in 17,000 times
 
 
@@ -111,16 +114,17 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     copies = stored(signed.groupBy("digest").agg(F.min("id").alias("first")), "copies")
     banded = signed.join(copies.select(F.col("first").alias("id")), "id", "left_semi").select("id", F.explode("buckets").alias("bucket"))
     hubs = banded.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", "bucket").alias("o"), "id"))["id"].alias("hub"), F.count("*").alias("n")).where("n > 1")
-    shared = stored(banded.join(hubs.drop("n"), "bucket"), "buckets")
+    shared = stored(banded.join(hubs, "bucket"), "buckets")
 
     links = _verified(source, shared.where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
     classes = stored(components(links), "classes")
     placed = shared.join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("l"), F.max("component").alias("m")).where("l <> m").select("bucket")
-    rest = placed.where("id <> hub").join(open_buckets, "bucket", "left_semi").select("bucket", "id", "component")
-    other = rest.toDF("bucket", "id2", "component2")
-    pairs = rest.join(other, "bucket").where("id < id2 and component <> component2").select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct()
-    classes = stored(components(links.union(_verified(source, pairs))), "classes")
+    rest = stored(placed.where("id <> hub").join(open_buckets, "bucket", "left_semi").select("bucket", "id", "component", "n"), "open")
+    small, other = rest.where(F.col("n") <= SMALL_BUCKET), rest.select("bucket", F.col("id").alias("id2"), F.col("component").alias("component2"))
+    pairs = small.join(other, "bucket").where("id < id2 and component <> component2").select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct()
+    more = _verified(source, pairs).union(_similar_in_blocks(source, rest.where(F.col("n") > SMALL_BUCKET)))
+    classes = stored(components(links.union(more)), "classes")
 
     named = stored(copies.join(classes, copies["first"] == classes["id"], "left").select("digest", F.coalesce("component", "first").alias("class_id")), "names")
     members = signed.select("id", "digest").join(named, "digest").select("id", "class_id")
@@ -128,17 +132,69 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     return members.join(sizes, "class_id").select(F.col("id").alias(id_col), "class_id", "class_size")
 
 
+def _shingles_of(source: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(id, shingles)`` of the texts whose id is in ``ids``."""
+    wanted = stored(ids.distinct(), "ids")
+    sets = keep_ids(source, wanted, "id").mapInArrow(_shingle_sets, f"id {dict(source.dtypes)['id']}, shingles binary")
+    return stored(sets, "shingles").dropDuplicates(["id"])
+
+
 def _verified(source: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose shingle sets are similar enough."""
     pairs = stored(pairs, "pairs")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     id_type = dict(source.dtypes)["id"]
-    sets = stored(source.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets, f"id {id_type}, shingles binary"), "shingles").dropDuplicates(["id"])
-    with_one = pairs.join(sets.toDF("b", "y"), "b")
-    with_both = with_one.join(sets.toDF("a", "x"), "a")
+    sets = _shingles_of(source, pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
+    with_both = pairs.join(sets.toDF("b", "y"), "b").join(sets.toDF("a", "x"), "a")
     return stored(with_both.select("a", "b", "x", "y").mapInArrow(_similar, f"a {id_type}, b {id_type}"), "similar")
 
 
+def _incidence(sets: list[np.ndarray], vocabulary: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(sets), len(vocabulary)), np.float32)
+    for row, shingles in zip(out, sets):
+        at = np.minimum(np.searchsorted(vocabulary, shingles), len(vocabulary) - 1)
+        row[at[vocabulary[at] == shingles]] = 1
+    return out
+
+
+def _similar_in_block(table: pa.Table) -> pa.Table:
+    """Similar pairs of different components between the two sides of one block."""
+    sets = [np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("shingles")]
+    sizes, side = np.array([len(x) for x in sets]), table.column("side").to_numpy()
+    component = table.column("component").to_pandas().factorize()[0]
+    left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+    found = []
+    if len(left) and len(right):
+        common = np.zeros((len(left), len(right)), np.float32)
+        vocabulary = np.unique(np.concatenate([sets[i] for i in left]))
+        for at in range(0, len(vocabulary), 8192):  # bounds the size of the matrices
+            part = vocabulary[at : at + 8192]
+            common += _incidence([sets[i] for i in left], part) @ _incidence([sets[i] for i in right], part).T
+        alike = common >= SIMILARITY * (sizes[left][:, None] + sizes[right] - common)
+        alike &= component[left][:, None] != component[right]
+        # One link to each other component is enough to join the two.
+        for i, row in zip(left, alike):
+            hits = right[row]
+            found += [(i, j) for j in hits[np.unique(component[hits], return_index=True)[1]]]
+    ids = table.column("id")
+    a, b = (ids.take(pa.array([f[k] for f in found], pa.int64())) for k in (0, 1))
+    return pa.table({"a": a, "b": b})
+
+
+def _similar_in_blocks(source: DataFrame, members: DataFrame) -> DataFrame:
+    """Similar pairs of different components inside each bucket of ``(bucket, id, component, n)``.
+
+    A bucket's members are dealt into parts of about ``BLOCK``; every two parts meet in one task."""
+    id_type = dict(source.dtypes)["id"]
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), parts).cast("int")
+    dealt = members.withColumn("parts", parts).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    block = [F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")]
+    sides = F.when(F.col("own") == F.col("other"), F.array(F.lit(0), F.lit(1))).otherwise(F.array((F.col("own") > F.col("other")).cast("int")))
+    rows = dealt.select("bucket", *block, "id", "component", F.explode(sides).alias("side"))
+    sets = _shingles_of(source, members.select("id"))
+    return stored(rows.join(sets, "id").groupBy("bucket", "i", "j").applyInArrow(_similar_in_block, f"a {id_type}, b {id_type}"), "similar")
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class of every document."""
     return near_duplicate_classes(documents(spark, tables_dir))
