@@ -3,7 +3,8 @@
 A shard holds the tokens of consecutive documents as a wavelet matrix (Claude,
 Navarro and Ordonez, 2015): one plane of bits per bit of a token id, each
 plane ordered by the bits above it.  With a running count of ones, a token can be read,
-counted in any range, and its occurrences listed, in one step per plane.
+counted in any range, and its occurrences listed, in one step per plane.  A shard
+has one matrix per block of a million tokens, which fits into a processor's cache.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from loanbook.workspace import shared_work_dir
 
 END_OF_TEXT = 1
 SHARD_TOKENS = 8_000_000
+MATRIX_TOKENS = 1 << 20
 BLOCK = 512  # bits between two running counts
 MAGIC = b"WAVTOK1\n"
 MOST_CACHED_WORDS = 1_000_000
@@ -47,12 +49,13 @@ class WaveletMatrix:
     def of(cls, tokens: np.ndarray) -> WaveletMatrix:
         bits = max(1, int(tokens.max(initial=0)).bit_length())
         planes, zeros = [], []
+        tokens = tokens.astype(np.uint16 if bits <= 16 else np.uint32)
         for shift in range(bits - 1, -1, -1):
-            ones = (tokens >> shift & 1).astype(bool)
+            ones = (tokens & tokens.dtype.type(1 << shift)) != 0
             planes.append(np.packbits(ones, bitorder="little"))
-            low = tokens[~ones]
+            low = np.compress(~ones, tokens)
             zeros.append(len(low))
-            tokens = np.concatenate([low, tokens[ones]])
+            tokens = np.concatenate([low, np.compress(ones, tokens)])
         return cls(len(tokens), planes, zeros)
 
     def _ones(self, level: int, i: int) -> int:
@@ -95,40 +98,66 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """All tokens in order."""
-        out = np.zeros(self.n, np.uint32)
+        out = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in range(len(self.planes) - 1, -1, -1):
-            ones = np.unpackbits(self.planes[level], count=self.n, bitorder="little").astype(bool)
+            ones = np.unpackbits(self.planes[level], count=self.n, bitorder="little").view(bool)
             above = np.empty_like(out)
             above[~ones] = out[: self.zeros[level]]
-            above[ones] = out[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            above[ones] = out[self.zeros[level] :] | out.dtype.type(1 << (len(self.planes) - 1 - level))
             out = above
         return out
 
 
+class TokenShard:
+    """The tokens of a shard's documents, searched over its matrices of ``MATRIX_TOKENS`` tokens each."""
+
+    def __init__(self, ids: np.ndarray, lengths: np.ndarray, matrices: list[WaveletMatrix]):
+        self.ids, self.lengths, self.matrices = ids, lengths, matrices
+
+    def token(self, i: int) -> int:
+        return self.matrices[i // MATRIX_TOKENS].token(i % MATRIX_TOKENS)
+
+    def count(self, token: int) -> int:
+        return sum(m.count(token) for m in self.matrices)
+
+    def occurrences(self, token: int) -> np.ndarray:
+        return np.concatenate([m.occurrences(token) + k * MATRIX_TOKENS for k, m in enumerate(self.matrices)])
+
+    def tokens(self) -> np.ndarray:
+        return np.concatenate([m.tokens().astype("<u4") for m in self.matrices])
+
+
 def write_shard(uri: str, ids: np.ndarray, lengths: np.ndarray, tokens: np.ndarray) -> None:
     """Magic, header length, JSON header with the parts' sizes, then each part as a Zstandard frame."""
-    matrix, pack = WaveletMatrix.of(tokens), zstandard.ZstdCompressor(level=1).compress
-    parts = [pack(x.tobytes()) for x in (ids.astype("<i8"), lengths.astype("<i8"), *matrix.planes)]
-    head = json.dumps({"tokens": matrix.n, "zeros": matrix.zeros, "parts": [len(p) for p in parts]}).encode()
+    matrices = [WaveletMatrix.of(tokens[at : at + MATRIX_TOKENS]) for at in range(0, len(tokens), MATRIX_TOKENS)]
+    pack = zstandard.ZstdCompressor(level=1).compress
+    parts = [[pack(x.tobytes()) for x in planes] for planes in ((ids.astype("<i8"), lengths.astype("<i8")), *(m.planes for m in matrices))]
+    sizes = [[len(p) for p in group] for group in parts]
+    head = json.dumps({"documents": sizes[0], "matrices": [{"tokens": m.n, "zeros": m.zeros, "parts": n} for m, n in zip(matrices, sizes[1:])]}).encode()
     with files.create(uri) as out:
         out.write(MAGIC + struct.pack("<I", len(head)) + head)
-        for part in parts:
+        for part in sum(parts, []):
             out.write(part)
 
 
-def read_shard(uri: str) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
-    """Document ids, their numbers of tokens, and the searchable tokens."""
+def read_shard(uri: str) -> TokenShard:
     with files.read(uri) as source:
         if source.read(len(MAGIC)) != MAGIC:
             raise ValueError(f"{uri} is no token shard")
         head = json.loads(source.read(struct.unpack("<I", source.read(4))[0]))
-        ids, lengths, *planes = (zstandard.ZstdDecompressor().decompress(source.read(n)) for n in head["parts"])
-    return np.frombuffer(ids, "<i8"), np.frombuffer(lengths, "<i8"), WaveletMatrix(head["tokens"], [np.frombuffer(p, np.uint8) for p in planes], head["zeros"])
+        part = lambda n, kind: np.frombuffer(zstandard.ZstdDecompressor().decompress(source.read(n)), kind)
+        ids, lengths = (part(n, "<i8") for n in head["documents"])
+        return TokenShard(ids, lengths, [WaveletMatrix(m["tokens"], [part(n, np.uint8) for n in m["parts"]], m["zeros"]) for m in head["matrices"]])
 
 
 _encoders: dict[str, tuple[Tokenizer, dict[bytes, bytes]]] = {}
 
 
+def _stem(word: bytes) -> tuple[bytes, bytes]:
+    """Split off a full stop or comma after a letter, which is always a token of its own at the end of a word."""
+    return (word[:-1], word[-1:]) if word[-1:] in (b".", b",") and word[-2:-1].isalpha() else (word, b"")
+
+
 def encode(column: pa.Array, tokenizer_file: str) -> Iterator[bytes]:
     """Little-endian 32-bit token ids of each text, without special tokens.
 
@@ -141,9 +170,12 @@ def encode(column: pa.Array, tokenizer_file: str) -> Iterator[bytes]:
         if len(known) > MOST_CACHED_WORDS:
             known.clear()
         split = [data[a:b].split() for a, b in zip(offsets, offsets[1:])]
-        new = list(set().union(*split).difference(known))
-        for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+        new = {word: _stem(word) for word in set().union(*split).difference(known)}
+        stems = list({stem for pair in new.values() for stem in pair}.difference(known))
+        for stem, found in zip(stems, tokenizer.encode_batch_fast([w.decode() for w in stems], add_special_tokens=False)):
+            known[stem] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        for word, (stem, mark) in new.items():
+            known[word] = known[stem] + known[mark]
         for words in split:
             yield b"".join(map(known.__getitem__, words))
 
@@ -184,9 +216,9 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_file: str, id_col
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for uri, start in zip(batch.column("file").to_pylist(), batch.column("start").to_pylist()):
-            ids, lengths, matrix = read_shard(uri)
-            ends = np.cumsum(lengths)
-            data = memoryview(matrix.tokens().astype("<u4").tobytes())
+            shard = read_shard(uri)
+            ids, lengths, ends = shard.ids, shard.lengths, np.cumsum(shard.lengths)
+            data = memoryview(shard.tokens().tobytes())
             sums = [zlib.crc32(data[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), lengths.tolist())]
             columns = [pa.array(ids, mask=ids == -(2**63)), pa.array(start + ends - lengths), pa.array(lengths), pa.array(sums, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "n_tokens", "ids_crc32"])
