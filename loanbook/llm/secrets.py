@@ -18,7 +18,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.tables import documents, stored
+from loanbook.llm.tables import documents, keep_ids, stored
 
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Whole runs of a minimum length; the lookbehind keeps the search from trying every place inside shorter runs.
@@ -56,7 +56,9 @@ def labelled_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Ordinary strings are the texts' own words of eight or more characters, but no long hexadecimal
     or access keys.  Random ones are SHA-256 digests of the ids in three usual encodings."""
-    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).orderBy(F.xxhash64(id_col), F.col(id_col)).limit(SAMPLE_DOCUMENTS)
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    chosen = stored(source.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCUMENTS), "sample")
+    sample = keep_ids(source, chosen, "id")
     words = sample.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_-]{8,}"), F.lit(0))).alias("string"))
     ordinary = words.where(~F.col("string").rlike("[0-9a-f]{20}|AKIA[A-Z0-9]{12}"))
     digest = F.sha2(F.concat(F.lit("sample "), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256)
