@@ -17,6 +17,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from loanbook.llm.tables import documents, keep_ids, stored
 
@@ -30,8 +31,8 @@ KINDS = (*PATTERNS, "random")
 STRING = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 #: A string counts as random from this log-likelihood ratio on (e**12, about 160,000 to 1).
 LEAST_RATIO = 12.0
-SMOOTHING = 0.5
-SAMPLE_DOCUMENTS = 2_000
+SMOOTHING, PRIOR = 0.5, 5.0
+SAMPLE_DOCUMENTS, DIGESTS = 2_000, 10
 
 
 def spans(text: Column, kind: str, pattern: str) -> Column:
@@ -55,13 +56,14 @@ def labelled_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """``(string, random)`` training samples from ``SAMPLE_DOCUMENTS`` documents with the smallest id hashes.
 
     Ordinary strings are the texts' own words of eight or more characters, but no long hexadecimal
-    or access keys.  Random ones are SHA-256 digests of the ids in three usual encodings."""
+    or access keys.  Random ones are ``DIGESTS`` SHA-256 digests per id in three usual encodings."""
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     chosen = stored(source.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCUMENTS), "sample")
     sample = keep_ids(source, chosen, "id")
     words = sample.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_-]{8,}"), F.lit(0))).alias("string"))
     ordinary = words.where(~F.col("string").rlike("[0-9a-f]{20}|AKIA[A-Z0-9]{12}"))
-    digest = F.sha2(F.concat(F.lit("sample "), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256)
+    sample = sample.select("id", F.explode(F.sequence(F.lit(1), F.lit(DIGESTS))).alias("k"))
+    digest = F.sha2(F.concat_ws(" ", F.col("k").cast("string"), F.col("id").cast("string")), 256)
     plain = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
     random = sample.select(F.explode(F.array(digest, plain, F.upper(plain))).alias("string"))
     return ordinary.select("string", F.lit(False).alias("random")).union(random.select("string", F.lit(True).alias("random")))
@@ -84,10 +86,15 @@ def ratio_table(samples: DataFrame) -> DataFrame:
     pairs = samples.select("random", F.explode(_pairs(F.col("string"))).alias("pair")).groupBy("pair")
     counts = pairs.agg(F.count_if("random").alias("r"), F.count_if(~F.col("random")).alias("o"))
     whole = samples.sparkSession.range(128 * 128).select(F.col("id").alias("pair")).join(counts, "pair", "left").na.fill(0)
-    first = F.floor(F.col("pair") / 128)
-    totals = whole.groupBy(first.alias("a")).agg(F.sum("r").alias("rs"), F.sum("o").alias("os"))
-    share = lambda n, total: (F.col(n) + SMOOTHING) / (F.col(total) + 64 * SMOOTHING)
-    rated = whole.join(totals, first == F.col("a")).select("pair", F.ln(share("r", "rs") / share("o", "os")).alias("ratio"))
+    whole = whole.withColumn("a", F.floor(F.col("pair") / 128)).withColumn("b", F.col("pair") % 128)
+    before, after, everything = Window.partitionBy("a"), Window.partitionBy("b"), Window.partitionBy()  # 128 * 128 rows
+
+    def share(n: str) -> Column:
+        """P(b | a), drawn towards the frequency of b where a is rare."""
+        frequency = (F.sum(n).over(after) + SMOOTHING) / (F.sum(n).over(everything) + 64 * SMOOTHING)
+        return (F.col(n) + PRIOR * frequency) / (F.sum(n).over(before) + PRIOR)
+
+    rated = whole.select("pair", F.ln(share("r") / share("o")).alias("ratio"))
     ordered = F.array_sort(F.collect_list(F.struct("pair", "ratio")))
     return rated.agg(F.transform(ordered, lambda x: x["ratio"]).alias("ratios"))
 
