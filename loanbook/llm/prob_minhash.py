@@ -30,6 +30,7 @@ from loanbook.llm.words import distinct_shingles, mix, slices
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SMALL_BUCKET, BLOCK = 16, 512
+ARRIVALS = 16_384  # about as many are drawn at once
 BANDS, BAND_SLOTS = 32, 6  # a pair at the similarity 0.8 shares no band once in 17,000 times
 
 
@@ -45,15 +46,20 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_text
         own, element, rate = text, shingle, weight
         time, step = np.zeros(len(own)), 0
         while len(own):
-            step += 1
-            draw = mix(element + np.uint64(step * 0xD1B54A32D192ED03 % 2**64))
-            time = time - np.log(((draw >> np.uint64(12)).astype(np.float64) + 0.5) / 2**52) / rate
-            early = np.flatnonzero(time <= until[own])
-            own, element, rate, time = own[early], element[early], rate[early], time[early]
-            slot = own * slots + (mix(draw[early]) % np.uint64(slots)).astype(np.int64)
-            np.minimum.at(arrival, slot, time)
-            won = arrival[slot] == time
-            winner[slot[won]] = element[won]
+            steps = np.arange(step + 1, step + 1 + min(64, 1 + ARRIVALS // len(own)), dtype=np.uint64)
+            step += len(steps)
+            draw = mix(element[:, None] + steps * np.uint64(0xD1B54A32D192ED03))
+            times = -np.log(((draw >> np.uint64(12)).astype(np.float64) + 0.5) / 2**52) / rate[:, None]
+            times[:, 0] += time
+            times = np.cumsum(times, axis=1)
+            row, at = np.nonzero(times <= until[own][:, None])
+            early = times[row, at]
+            slot = own[row] * slots + (mix(draw[row, at]) % np.uint64(slots)).astype(np.int64)
+            np.minimum.at(arrival, slot, early)
+            won = arrival[slot] == early
+            winner[slot[won]] = element[row[won]]
+            more = times[:, -1] <= until[own]
+            own, element, rate, time = own[more], element[more], rate[more], times[more, -1]
         open_texts = np.isinf(arrival.reshape(n_texts, slots)).any(1)
         again = open_texts[text]
         text, shingle, weight = text[again], shingle[again], weight[again]

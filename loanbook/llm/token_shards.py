@@ -165,7 +165,7 @@ def encode(column: pa.Array, tokenizer_file: str) -> Iterator[bytes]:
     if tokenizer_file not in _encoders:
         _encoders[tokenizer_file] = Tokenizer.from_file(tokenizer_file), {}
     tokenizer, known = _encoders[tokenizer_file]
-    for _, _, texts in slices(column):
+    for _, _, texts in slices(column, 4 << 20, 1 << 16):
         data, offsets = texts.data.tobytes(), texts.offsets.tolist()
         if len(known) > MOST_CACHED_WORDS:
             known.clear()
