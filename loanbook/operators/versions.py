@@ -14,9 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.functions import trimmed
-
-from loanbook.functions import month_label
+from loanbook.functions import month_label, trimmed
 from loanbook.operators.batches import utc_date
 from loanbook.operators.quality import VALUE_COLUMNS
 
@@ -68,11 +66,9 @@ def change_events(changes: DataFrame) -> DataFrame:
     )
 
 
-def winning_events(events: DataFrame, partition_by=("loan_id",)) -> DataFrame:
-    """The winning event per loan (tombstones included).  ``partition_by``
-    may add columns that are functions of the loan id (such as a key bucket)
-    so that an existing partitioning is reused."""
-    w = Window.partitionBy(*partition_by).orderBy(*[F.col(c).desc_nulls_last() for c in EVENT_ORDER])
+def winning_events(events: DataFrame) -> DataFrame:
+    """The winning event per loan (tombstones included)."""
+    w = Window.partitionBy("loan_id").orderBy(*[F.col(c).desc_nulls_last() for c in EVENT_ORDER])
     return events.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

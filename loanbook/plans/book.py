@@ -4,12 +4,15 @@ exposure and repayment outcomes, each with its reference SQL beside it."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanbook.operators import exposure, outcomes, scoring, versions
 from loanbook.operators.quality import VALUE_COLUMNS
 from loanbook.plans import tables
 from loanbook.plans.portfolio import SCORED_LOANS_SQL
 from loanbook.plans.sqltext import finite_sql, money_sum_sql, readable_date_sql
+from loanbook.sources import upserts
+from loanbook.streaming.book import merged_loan_table
 
 
 def current_book(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,10 +43,15 @@ CURRENT_SCORED_SQL = SCORED_LOANS_SQL.replace("FROM loan_records", f"FROM ({CURR
 
 def merge_loan_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loan book after applying the change feed: newest event wins,
-    deletes remove loans, redeliveries count once."""
-    return versions.merge_loan_changes(
-        tables.loan_records(spark, tables_dir), tables.load(spark, tables_dir, "loan_changes")
-    )
+    deletes remove loans, redeliveries count once.
+
+    The changes are merged into a stored loan table, which is returned; the
+    merge's counts are saved beside it."""
+    work = tables.shared_work_dir(spark, "merge_loan_changes")
+    changes = tables.load(spark, tables_dir, "loan_changes")
+    counts = merge_changes_into_table(spark, tables.loan_records(spark, tables_dir), changes, f"{work}/loans")
+    counts.coalesce(1).write.json(f"{work}/merge_counts")
+    return merged_loan_table(spark, f"{work}/loans")
 
 
 _VALUES = ", ".join(VALUE_COLUMNS)
@@ -195,46 +203,23 @@ def default_model_holdout_evaluation(spark: SparkSession, tables_dir: str) -> Da
     return model.holdout_evaluation(train)
 
 
-LOAN_TABLE_BUCKETS = 64
-
-
-def _resolve_loans(rows: DataFrame) -> DataFrame:
-    from loanbook.sources.upserts import BUCKET
-
-    return versions.winning_events(rows, (BUCKET, "loan_id"))
-
-
-def merge_changes_into_table(
-    spark: SparkSession, loan_rows: DataFrame, changes: DataFrame, table_path: str, n_buckets: int = LOAN_TABLE_BUCKETS
-) -> DataFrame:
+def merge_changes_into_table(spark: SparkSession, loan_rows: DataFrame, changes: DataFrame, table_path: str) -> DataFrame:
     """Upsert a batch of changes into the loan table at ``table_path`` (created
     from ``loan_rows`` on first use) and report what was done.
 
-    The table keeps one row per loan, tombstones of deleted loans included,
-    partitioned by loan-id bucket; only the buckets the changes touch are
-    rewritten.  Rerunning with the same changes leaves the table unchanged.
-    Returns one row: ``n_live_loans``, ``n_tombstones``, ``n_ignored_changes``
-    (distinct changes whose op is unusable) and ``n_buckets_rewritten``."""
-    from pyspark.sql import functions as F
-
-    from loanbook.sources import upserts
-
+    The table keeps one row per loan, tombstones of deleted loans included.
+    Rerunning with the same changes leaves the table unchanged.  Returns one
+    row: ``n_live_loans``, ``n_tombstones`` and ``n_ignored_changes`` (distinct
+    changes whose op is unusable)."""
     if not upserts.exists(spark, table_path):
-        upserts.create(versions.record_events(loan_rows), table_path, "loan_id", n_buckets, _resolve_loans)
-    touched = upserts.upsert(spark, table_path, versions.change_events(changes), "loan_id", n_buckets, _resolve_loans)
-    state = upserts.read(spark, table_path)
+        upserts.create(versions.record_events(loan_rows), table_path, versions.winning_events)
+    upserts.upsert(versions.change_events(changes), table_path, versions.winning_events)
     n_ignored = versions.ignored_changes(changes).agg(F.count(F.lit(1))).scalar()
-    return state.agg(
-        F.count_if(~F.col("deleted")).alias("n_live_loans"),
-        F.count_if(F.col("deleted")).alias("n_tombstones"),
-    ).withColumns({"n_ignored_changes": n_ignored, "n_buckets_rewritten": F.lit(len(touched))})
-
-
-def merged_loan_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The live loan table (tombstones removed) kept at ``table_path``."""
-    from loanbook.sources import upserts
-
-    return versions.live_loans(upserts.read(spark, table_path))
+    return (
+        upserts.read(spark, table_path, versions.winning_events)
+        .agg(F.count_if(~F.col("deleted")).alias("n_live_loans"), F.count_if(F.col("deleted")).alias("n_tombstones"))
+        .withColumn("n_ignored_changes", n_ignored)
+    )
 
 
 def delinquency_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,82 +1,64 @@
-"""Upserts by key into a Parquet table partitioned by key bucket.
-
-The table is partitioned by ``key_bucket = pmod(xxhash64(key), n)``.  An
-upsert reads only the buckets its updates touch (partition pruning),
-resolves each key's winning row, cuts the lineage with a checkpoint in the
-shared checkpoint folder (the files about to be replaced are no longer
-read), and writes the touched buckets back with dynamic partition
-overwrite: untouched buckets are left as they are.  Each bucket is written
-by one task as one file.  Re-applying the same updates resolves to the same
-rows, so reruns and replays have no second effect.
+"""Tables that are updated by key while old files stay as they are.
+
+A table is a folder of numbered parts: snapshots, which hold one row per key,
+and updates that came after them.  An update only adds a part, and reading
+resolves the rows of the newest snapshot and all later updates to one per key.
+A part counts once Spark has marked it as finished, so a job that is stopped
+anywhere leaves the table as it was before.  Repeating an update adds rows
+that resolve to the same result.  One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.workspace import checkpoint_base
+#: After so many updates a new snapshot is written, which keeps reads cheap.
+UPDATES_PER_SNAPSHOT = 16
 
-BUCKET = "key_bucket"
+Resolve = Callable[[DataFrame], DataFrame]
 
 
-def bucket_of(key: str, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
+def _parts(spark: SparkSession, path: str, marker: str = "/_SUCCESS") -> list[str]:
+    """Names of the table's finished parts (of all parts with an empty ``marker``), in order."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/part-*{marker}")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted((f.getPath().getParent() if marker else f.getPath()).getName() for f in found)
 
 
-def _write(rows: DataFrame, path: str) -> None:
-    (
-        rows.repartition(BUCKET)
-        .write.partitionBy(BUCKET)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(path)
-    )
+def _current(spark: SparkSession, path: str) -> list[str]:
+    """The newest snapshot and the updates after it."""
+    parts = _parts(spark, path)
+    snapshots = [i for i, name in enumerate(parts) if name.endswith("-snapshot")]
+    return parts[snapshots[-1] :] if snapshots else parts
+
+
+def _add(rows: DataFrame, path: str, kind: str) -> None:
+    used = _parts(rows.sparkSession, path, "")
+    number = int(used[-1].split("-")[1]) + 1 if used else 0
+    rows.write.parquet(f"{path.rstrip('/')}/part-{number:012d}-{kind}")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def create(rows: DataFrame, path: str, key: str, n_buckets: int, resolve: Callable[[DataFrame], DataFrame]) -> None:
-    """Create the table from ``rows`` (resolved per key)."""
-    bucketed = rows.withColumn(BUCKET, bucket_of(key, n_buckets)).repartition(BUCKET)
-    resolved = resolve(bucketed)
-    resolved.write.partitionBy(BUCKET).mode("overwrite").parquet(path)
-
-
-def upsert(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    key: str,
-    n_buckets: int,
-    resolve: Callable[[DataFrame], DataFrame],
-) -> list:
-    """Fold ``updates`` into the table; returns the buckets rewritten.
-
-    ``resolve`` receives the touched buckets' rows plus the updates, hash
-    partitioned by bucket, and returns one row per key (keeping the bucket
-    column); partitioning its windows by ``(key_bucket, key)`` needs no
-    further shuffle."""
-    bucketed = updates.withColumn(BUCKET, bucket_of(key, n_buckets))
-    # At most n_buckets small integers: the set of partitions to rewrite.
-    touched = sorted(r[0] for r in bucketed.select(BUCKET).distinct().collect())
-    if not touched:
-        return []
-    current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-    merged = resolve(current.unionByName(bucketed).repartition(BUCKET))
-    checkpoint_base(spark)
-    _write(merged.checkpoint(eager=True), path)
-    return touched
-
-
-def read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    return bool(_parts(spark, path))
+
+
+def create(rows: DataFrame, path: str, resolve: Resolve) -> None:
+    """Write the first snapshot of a table."""
+    _add(resolve(rows), path, "snapshot")
+
+
+def upsert(updates: DataFrame, path: str, resolve: Resolve) -> None:
+    """Add ``updates``, which have the table's columns.
+
+    ``resolve`` returns one row per key; its choice must not depend on the order or number of equal rows."""
+    spark = updates.sparkSession
+    _add(resolve(updates), path, "updates")
+    if len(_current(spark, path)) > UPDATES_PER_SNAPSHOT:
+        _add(read(spark, path, resolve), path, "snapshot")
+
+
+def read(spark: SparkSession, path: str, resolve: Resolve) -> DataFrame:
+    """The table's current rows, one per key."""
+    return resolve(spark.read.parquet(*[f"{path.rstrip('/')}/{name}" for name in _current(spark, path)]))

@@ -1,22 +1,17 @@
 """Streaming upkeep of the loan book: change-feed merge and borrower exposure.
 
-Both fold each micro-batch's events into per-loan state by event order, so
-late or redelivered events never overwrite newer state and replays have no
-second effect.  State and results are upserted by key into the hash
-buckets a micro-batch touches (:mod:`loanbook.sources.upserts`), so a
-micro-batch rewrites the touched buckets only.
+Both add each micro-batch to a table that is resolved by event order when it is
+read (:mod:`loanbook.sources.upserts`), so late or redelivered events never
+replace newer state, and a stop at any point loses and doubles nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import exposure, scoring, versions
+from loanbook.sources import upserts
 from loanbook.streaming.loans import loan_stream
-from loanbook.workspace import checkpoint_base
-
-LOAN_STATE_BUCKETS = 64
 
 CHANGES_SCHEMA = (
     "change_id bigint, loan_id string, op string, changed_at timestamp, customer_id string, loan_amount double, "
@@ -36,18 +31,14 @@ def stream_merge_changes(
     spark: SparkSession, loan_rows: DataFrame, changes_dir: str, table_path: str, checkpoint: str, once: bool = True
 ):
     """Apply change files arriving in ``changes_dir`` to the loan table at
-    ``table_path`` (created once from ``loan_rows``).  Each micro-batch upserts
-    its changes by key into the buckets they touch; tombstones of deleted
-    loans are kept so an older change arriving late cannot bring a loan
-    back, and a replayed micro-batch resolves to the same rows."""
-    from loanbook.plans.book import LOAN_TABLE_BUCKETS, _resolve_loans
-    from loanbook.sources import upserts
-
+    ``table_path`` (created once from ``loan_rows``).  Deleted loans stay in
+    the table as tombstones, so that an older change arriving late cannot
+    bring a loan back."""
     if not upserts.exists(spark, table_path):
-        upserts.create(versions.record_events(loan_rows), table_path, "loan_id", LOAN_TABLE_BUCKETS, _resolve_loans)
+        upserts.create(versions.record_events(loan_rows), table_path, versions.winning_events)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upserts.upsert(spark, table_path, versions.change_events(batch), "loan_id", LOAN_TABLE_BUCKETS, _resolve_loans)
+        upserts.upsert(versions.change_events(batch), table_path, versions.winning_events)
 
     stream = spark.readStream.schema(CHANGES_SCHEMA).parquet(changes_dir)
     return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply), once)
@@ -55,88 +46,23 @@ def stream_merge_changes(
 
 def merged_loan_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The live loan table (tombstones removed) kept at ``table_path``."""
-    from loanbook.sources import upserts
-
-    return versions.live_loans(upserts.read(spark, table_path))
-
-
-EXPOSURE_BUCKETS = 64
+    return versions.live_loans(upserts.read(spark, table_path, versions.winning_events))
 
 
-def _latest_versions(rows: DataFrame) -> DataFrame:
-    from loanbook.sources.upserts import BUCKET
-
-    w = Window.partitionBy(BUCKET, "loan_id").orderBy(F.col("received_at").desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def stream_customer_exposure(
-    spark: SparkSession, source_dir: str, state_path: str, exposure_path: str, checkpoint: str, once: bool = True
-):
-    """Maintain per-borrower exposure while loan rows arrive: a loan counts
-    with its latest version (greatest ``received_at``, whatever the arrival
-    order), and a re-sent version moves its amount, score and borrower.
-
-    Per micro-batch: the per-loan state is upserted into the loan-id buckets
-    the batch touches; the borrowers affected are the batch's borrowers and
-    the previous borrowers of its loans; only their customer buckets are
-    recomputed (from the state, column-pruned) and rewritten in the exposure
-    table with dynamic partition overwrite.  Every rewritten bucket carries
-    one marker row with a NULL borrower, so a bucket emptied by moves is
-    still replaced; :func:`read_exposure` drops the markers."""
-    from loanbook.sources import upserts
-    from loanbook.sources.upserts import BUCKET, bucket_of
+def stream_customer_exposure(spark: SparkSession, source_dir: str, state_path: str, checkpoint: str, once: bool = True):
+    """Keep the latest version of every loan (greatest ``received_at``,
+    whatever the arrival order) at ``state_path`` while loan rows arrive;
+    :func:`read_exposure` adds them up per borrower."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        keys = batch.select("loan_id", bucket_of("loan_id", LOAN_STATE_BUCKETS).alias(BUCKET)).distinct()
-        if upserts.exists(spark, state_path):
-            loan_buckets = sorted(r[0] for r in keys.select(BUCKET).distinct().collect())
-            previous = (
-                spark.read.parquet(state_path)
-                .where(F.col(BUCKET).isin(loan_buckets))
-                .join(keys, ["loan_id", BUCKET], "left_semi")
-                .select("customer_id")
-                .distinct()
-            )
-            # Read before the upsert replaces those files: checkpointed to the
-            # shared checkpoint folder (at most one row per borrower of the batch).
-            checkpoint_base(spark)
-            previous = previous.checkpoint(eager=True)
-            upserts.upsert(spark, state_path, batch, "loan_id", LOAN_STATE_BUCKETS, _latest_versions)
-        else:
-            previous = None
-            upserts.create(batch, state_path, "loan_id", LOAN_STATE_BUCKETS, _latest_versions)
-        affected = batch.select("customer_id")
-        if previous is not None:
-            affected = affected.unionByName(previous)
-        customer_bucket = bucket_of("customer_id", EXPOSURE_BUCKETS)
-        touched = sorted(
-            r[0] for r in affected.where(F.col("customer_id").isNotNull()).select(customer_bucket).distinct().collect()
-        )
-        if not touched:
-            return
-        state = upserts.read(spark, state_path)
-        loans = state.where(F.col("customer_id").isNotNull() & customer_bucket.isin(touched))
-        rows = exposure.customer_exposure(scoring.score_only(loans)).withColumn(BUCKET, customer_bucket)
-        markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-        for name, dtype in rows.dtypes:
-            if name != BUCKET:
-                markers = markers.withColumn(name, F.lit(None).cast(dtype))
-        out = rows.unionByName(markers.select(*rows.columns))
-        (
-            out.repartition(BUCKET)
-            .write.partitionBy(BUCKET)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(exposure_path)
-        )
+        upserts.upsert(batch, state_path, versions.current_loan_book)
 
     stream = loan_stream(spark, source_dir)
     return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply), once)
 
 
-def read_exposure(spark: SparkSession, exposure_path: str) -> DataFrame:
-    """The exposure table maintained by :func:`stream_customer_exposure`."""
-    from loanbook.sources.upserts import BUCKET
+def read_exposure(spark: SparkSession, state_path: str) -> DataFrame:
+    """Exposure per borrower under the loan versions kept by :func:`stream_customer_exposure`.
 
-    return spark.read.parquet(exposure_path).where(F.col("customer_id").isNotNull()).drop(BUCKET)
+    A loan that moved to another borrower counts for that one only."""
+    return exposure.customer_exposure(scoring.score_only(upserts.read(spark, state_path, versions.current_loan_book)))

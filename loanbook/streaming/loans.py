@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions import finite, large_money, money, money_sum, readable_date, total_money
 from loanbook.operators import quality, reports, scoring
+from loanbook.operators.batches import utc_date
 from loanbook.plans.tables import LOAN_RECORDS_SCHEMA
 from loanbook.rules import DEFAULT_RULES
 from loanbook.sources import files
@@ -118,26 +119,35 @@ def stream_quarantine_invalid(spark, source_dir, clean_dir, quarantine_dir, chec
     return _run(_start(w, once).start(), once)
 
 
-def stream_monthly_metrics(spark, source_dir, sink_dir, checkpoint, lateness: str = "400 days", once=True, max_files_per_trigger=None):
-    """Monthly amount, mean score and mean duration per start month, each month
-    emitted once when the watermark (latest start month seen minus
-    ``lateness``) passes it; rows for finalised months are dropped as late."""
+def stream_monthly_metrics(spark, source_dir, result_dir, checkpoint, lateness_days: int = 400, once=True, max_files_per_trigger=None):
+    """Monthly amount, mean score and mean duration per start month, republished after each micro-batch.
+
+    A month takes rows received up to ``lateness_days`` after its last day; later
+    ones only add to ``n_late_rows``.  It is ``final`` once some row was
+    received after that time.  Both depend on when rows were received, not on
+    the order in which they arrive here or on the start dates of other loans.
+    The state is one row per month."""
     scored = scoring.scored_loans(loan_stream(spark, source_dir, max_files_per_trigger), DEFAULT_RULES)
-    month_start = F.date_trunc("month", readable_date("start_date").cast("timestamp"))
-    rows = scored.withColumn("month_start", month_start).where(F.col("month_start").isNotNull())
-    agg = (
-        rows.withWatermark("month_start", lateness)
-        .groupBy("month_start")
-        .agg(
-            F.coalesce(money_sum("loan_amount"), F.lit(0.0)).alias("total_loan_amount"),
-            F.avg(finite(F.col("risk_score"))).alias("avg_risk_score"),
-            F.avg("loan_duration_days").alias("avg_loan_duration"),
-            F.count(F.lit(1)).alias("n_rows"),
-        )
-        .withColumn("month", F.date_format("month_start", "yyyy-MM"))
+    day = readable_date("start_date")
+    closes = F.date_add(F.last_day(day), lateness_days)
+    rows = scored.where(day.isNotNull()).withColumns({"month": F.date_format(day, "yyyy-MM"), "closes": closes, "late": utc_date(F.col("received_at")) > closes})
+    on_time = lambda c: F.when(~F.coalesce("late", F.lit(False)), F.col(c))
+    agg = rows.groupBy("month", "closes").agg(
+        F.coalesce(money_sum(on_time("loan_amount")), F.lit(0.0)).alias("total_loan_amount"),
+        F.avg(finite(on_time("risk_score"))).alias("avg_risk_score"),
+        F.avg(on_time("loan_duration_days")).alias("avg_loan_duration"),
+        F.count(on_time("month")).alias("n_rows"),
+        F.count_if("late").alias("n_late_rows"),
+        F.max("received_at").alias("last_received_at"),
     )
-    w = agg.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _run(_start(w, once).start(sink_dir), once)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        now = utc_date(F.max("last_received_at").over(Window.partitionBy()))  # over one row per month
+        months = batch.withColumn("final", F.coalesce(now > F.col("closes"), F.lit(False))).drop("closes", "last_received_at")
+        months.coalesce(1).write.mode("overwrite").parquet(result_dir)
+
+    w = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return _run(_start(w, once).start(), once)
 
 
 def incremental_portfolio_summary(spark, source_dir, summary_path, checkpoint, once=True, max_files_per_trigger=None):

@@ -93,15 +93,15 @@ def test_scored_parquet_and_csv_round_trip(spark, tdir):
     got_csv = jobs.write_scored_csv(spark, tdir)
     assert [f.dataType for f in got_csv.schema] == [f.dataType for f in want.schema]
     assert got_csv.count() == want.count()
-    assert got_csv.exceptAll(want).where(F.col("loan_id").isNotNull()).count() <= got_csv.where(
-        "start_date = '' OR end_date = '' OR loan_purpose = '' OR payment_frequency = '' OR customer_id = ''"
-    ).count() + want.where("start_date = '' OR end_date = ''").count()
+    # CSV can't tell an empty text from a missing one.
+    want_csv = want.select(*[F.nullif(c, F.lit("")).alias(c) if t == "string" else c for c, t in want.dtypes])
+    assert got_csv.exceptAll(want_csv).count() == 0
 
 
 def test_json_sample(spark, tdir):
     got = jobs.export_json_sample(spark, tdir).collect()
     want = tables.loan_records(spark, tdir).orderBy("loan_id", "received_at").limit(3).collect()
-    assert [r.loan_id for r in got] == [r.loan_id for r in want]
+    assert list(map(repr, got)) == list(map(repr, want))
 
 
 def test_summary_record_round_trip(spark, tdir):
