@@ -2,19 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.workspace import shared_work_dir
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send rows to Python workers in batches of about 4 MB, as 10,000 texts may be large; a size set for the session holds."""
+    own = spark.conf.get(BATCH_BYTES, None) is None
+    if own:
+        spark.conf.set(BATCH_BYTES, "4m")
+    try:
+        yield
+    finally:
+        if own:
+            spark.conf.unset(BATCH_BYTES)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back.
 
     This cuts the lineage, survives lost executors, and gives Spark the real
     size of the table, so that later joins broadcast it only if it is small."""
     path = shared_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

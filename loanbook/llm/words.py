@@ -52,7 +52,7 @@ class Texts:
         return len(self.offsets) - 1
 
 
-def slices(column: pa.Array, most_bytes: int = 1 << 20, most_texts: int = 1 << 13) -> Iterator[tuple[int, int, Texts]]:
+def slices(column: pa.Array, most_bytes: int = 1 << 17, most_texts: int = 1 << 13) -> Iterator[tuple[int, int, Texts]]:
     """Cut a text column (NULL reads as empty) into runs of about ``most_bytes``.
 
     Yields (first row, row after the last, texts), at most ``most_texts`` at a
