@@ -73,19 +73,26 @@ def argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per call: ``conversation, call_id, level, position, valid, errors, record``.
+    """One row per call, and per result without a call: ``conversation, call_id, level, position, valid, errors, record``.
 
     ``calls`` has ``conversation, call_id, position, name, arguments`` (JSON text) and ``needs`` (ids of
     calls whose results it uses), ``results`` has ``conversation, call_id, output``.
     ``record`` is the call with its result as canonical JSON.  A call without a result, with several
     different ones, in a cycle of needs or with faulty arguments is kept and
     says so in ``errors``; of several results the smallest is linked.  Calls with NULL in their key
-    have no level and no result."""
+    have no level and no result.  A result whose key names no call has the error ``no call``, and
+    neither level nor position."""
     outputs = results.groupBy(*KEY).agg(F.min("output").alias("output"), (F.min("output") != F.max("output")).alias("several"), F.lit(True).alias("answered"))
     faults = argument_errors(calls, schemas).select(F.col("name").alias("n"), F.col("arguments").alias("a"), "errors")
     linked = calls.join(outputs, KEY, "left").join(levels(calls), KEY, "left").join(faults, F.col("name").eqNullSafe(F.col("n")) & F.col("arguments").eqNullSafe(F.col("a")), "left")
     notes = F.array(F.when(F.col("answered").isNull(), "no result"), F.when(F.col("several"), "several results"), F.when(F.col("level").isNull(), "needs can't be ordered"))
     errors = F.concat(F.coalesce("errors", F.array().cast("array<string>")), F.filter(notes, lambda e: e.isNotNull()))
     arguments = F.coalesce(F.try_parse_json("arguments"), F.to_variant_object(F.struct("arguments")))
-    record = F.to_json(F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), "name", F.col("output").alias("result")), {"ignoreNullFields": "false"})
-    return linked.select(*KEY, "level", "position", (F.size(errors) == 0).alias("valid"), errors.alias("errors"), record.alias("record"))
+    record = lambda arguments, name: F.to_json(F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), name.alias("name"), F.col("output").alias("result")), {"ignoreNullFields": "false"})
+    answered = linked.select(*KEY, "level", "position", (F.size(errors) == 0).alias("valid"), errors.alias("errors"), record(arguments, F.col("name")).alias("record"))
+    nothing = F.lit(None).cast("string")
+    orphans = results.join(calls.select(*KEY), KEY, "left_anti").select(
+        *KEY, F.lit(None).cast("int").alias("level"), F.lit(None).cast(dict(calls.dtypes)["position"]).alias("position"),
+        F.lit(False).alias("valid"), F.array(F.lit("no call")).alias("errors"), record(nothing, nothing).alias("record"),
+    )
+    return answered.union(orphans)

@@ -142,4 +142,14 @@ def test_tool_calls_are_ordered_and_checked(spark):
     assert got["a"].valid and got["a"].record == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
     assert (got["b"].level, got["b"].errors) == (1, ["missing y", "x is no integer", "several results"])
     assert got["d"].level is None and "arguments are no JSON object" in got["d"].errors and "unknown tool" in got["e"].errors
-    assert tool_calls.link_tool_calls(calls.limit(0), results, schemas).count() == 0
+    assert tool_calls.link_tool_calls(calls.limit(0), results.limit(0), schemas).count() == 0
+    assert [r.errors for r in tool_calls.link_tool_calls(calls.limit(0), results, schemas).collect()] == [["no call"]] * 3
+
+
+def test_results_without_a_call_are_kept(spark):
+    calls = spark.createDataFrame([("c", "a", 1, "now", "{}", [])], "conversation string, call_id string, position int, name string, arguments string, needs array<string>")
+    results = spark.createDataFrame([("c", "a", "3"), ("c", "z", "4"), ("c", "z", "5"), ("d", "a", "6"), ("c", None, "7")], "conversation string, call_id string, output string")
+    schemas = spark.createDataFrame([("now", "zone", "string", False)], "name string, parameter string, type string, required boolean")
+    got = tool_calls.link_tool_calls(calls, results, schemas).collect()
+    assert [r.call_id for r in got if r.valid] == ["a"]
+    assert sorted((r.record[-3], r.errors) for r in got if not r.valid) == [(x, ["no call"]) for x in "4567"]
