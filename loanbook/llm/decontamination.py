@@ -80,18 +80,23 @@ def _finder(items: list[tuple[object, str]], id_type: pa.DataType | None = None)
             out = []
             for doc, text in zip(batch.column("id"), batch.column("text")):
                 best: dict[int, tuple[int, int]] = {}
-                tried: dict[int, int] = {}
+                tried: set[tuple[int, int]] = set()
                 text = text.as_py() or ""
                 for last, found in automaton.iter(text):
                     for k, end in found:
                         n, edits, masks = known[k]
+                        # Edits before the piece shift the start, also to before the text or so that the item ends behind it.
                         start = last + 1 - end
-                        if k in best or start <= tried.get(k, -1):
+                        if k in best or start < -edits or start + n > len(text) + edits:
                             continue
-                        # The window leaves room for more hits of the item, so that each place is checked once.
-                        tried[k] = start + edits
-                        low = max(0, start - edits)
-                        if hit := nearest(masks, n, text[low : start + n + 2 * edits], edits):
+                        # One window serves all hits that start in the same run of edits + 1 places, in any order.
+                        run = start // (edits + 1)
+                        if (k, run) in tried:
+                            continue
+                        tried.add((k, run))
+                        first = run * (edits + 1)
+                        low = max(0, first - edits)
+                        if hit := nearest(masks, n, text[low : first + n + 2 * edits], edits):
                             best[k] = hit[0], low + hit[1]
                 out += [(doc.as_py(), items[k][0], d, e) for k, (d, e) in best.items()]
             yield pa.RecordBatch.from_arrays(

@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loanbook.llm import decontamination, kneser_ney, language_id, mixing, prob_minhash, quality_rules, secrets, token_shards, tool_calls, warc
@@ -88,6 +89,37 @@ def test_bit_parallel_distance_equals_plain_table():
         assert (found[0] if found else len(item)) == min(row)
 
 
+def _items_in(text: str, items: list[str]) -> set[int]:
+    batch = pa.RecordBatch.from_pydict({"id": [1], "text": [text]})
+    return {k for out in decontamination._finder(list(enumerate(items)), pa.int64())([batch]) for k in out.column("item").to_pylist()}
+
+
+def test_items_cut_at_the_start_of_a_text_are_found():
+    item = " ".join(LONG.split()[:20])
+    assert _items_in(item[1:] + " and more", [item]) == _items_in("more and " + item[:-1], [item]) == {0}
+
+
+def test_repeated_phrases_hide_no_item():
+    parts = [c * 12 for c in "abpcdpefg"]  # as long as the pieces that are searched
+    edited = [part[:6] + "_" + part[7:] if i < 5 else part for i, part in enumerate(parts)]
+    assert _items_in("some text " + "".join(edited), ["".join(parts)]) == {0}
+
+
+def test_found_items_equal_those_of_the_plain_distance():
+    draw, found = random.Random(8), 0
+    for _ in range(1500):
+        phrase = "".join(draw.choice("abcd") for _ in range(12))
+        item = "".join(draw.choice([phrase, draw.choice("abcd") * 2, "cab", "dda"]) for _ in range(draw.randint(4, 12)))
+        text = list(item)
+        for _ in range(draw.randint(0, int(len(item) * decontamination.EDITS) + 1)):
+            text[draw.randrange(min(len(text), draw.choice([8, 1000])))] = draw.choice(["", "a", "b", "cd"])
+        text = "".join(draw.choice("abcd") for _ in range(draw.choice([0, 0, 5, 40]))) + "".join(text) + phrase * draw.randint(0, 2)
+        there = decontamination.nearest(decontamination.letter_masks(item), len(item), text, int(len(item) * decontamination.EDITS))
+        assert _items_in(text, [item]) == ({0} if there else set())
+        found += bool(there)
+    assert 300 < found < 1500
+
+
 def test_binomial_tail_is_exact():
     for k, n, p in [(0, 100, 0.05), (3, 200, 0.05), (9, 50, 0.3)]:
         assert math.isclose(quality_rules.binomial_tail(k, n, p), sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k + 1)), rel_tol=1e-9)
