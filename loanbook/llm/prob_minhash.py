@@ -20,8 +20,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from loanbook.llm.components import components
 from loanbook.llm.tables import documents, keep_ids, stored
@@ -113,10 +114,20 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Its id is the smallest document id in it.  A text of one to four words is
     one shingle; texts without words are alike only if equal; a NULL text
     stays alone.  Rows with one id share a class.  Other columns are ignored."""
+    members = _members(docs, id_col, text_col)
+    sizes = members.groupBy("class_id").agg(F.count("*").alias("class_size"))
+    return members.join(sizes, "class_id").select(F.col("id").alias(id_col), "class_id", "class_size")
+
+
+def _digest(id_col: str, text_col: str) -> Column:
+    return F.when(F.col(text_col).isNull(), F.concat(F.lit("null "), F.col(id_col).cast("string"))).otherwise(F.md5(text_col))
+
+
+def _members(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(id, digest, class_id)`` for every row of ``docs``; ``digest`` is that of the text."""
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = dict(source.dtypes)["id"]
-    digest = F.when(F.col("text").isNull(), F.concat(F.lit("null "), F.col("id").cast("string"))).otherwise(F.md5("text"))
-    signed = stored(source.select("id", "text", digest.alias("digest")).mapInArrow(_band_rows, f"id {id_type}, digest string, buckets array<bigint>"), "signatures")
+    signed = stored(source.select("id", "text", _digest("id", "text").alias("digest")).mapInArrow(_band_rows, f"id {id_type}, digest string, buckets array<bigint>"), "signatures")
     copies = stored(signed.groupBy("digest").agg(F.min("id").alias("first")), "copies")
     banded = signed.join(copies.select(F.col("first").alias("id")), "id", "left_semi").select("id", F.explode("buckets").alias("bucket"))
     hubs = banded.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", "bucket").alias("o"), "id"))["id"].alias("hub"), F.count("*").alias("n")).where("n > 1")
@@ -133,9 +144,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     classes = stored(components(links.union(more)), "classes")
 
     named = stored(copies.join(classes, copies["first"] == classes["id"], "left").select("digest", F.coalesce("component", "first").alias("class_id")), "names")
-    members = signed.select("id", "digest").join(named, "digest").select("id", "class_id")
-    sizes = members.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    return members.join(sizes, "class_id").select(F.col("id").alias(id_col), "class_id", "class_size")
+    return signed.select("id", "digest").join(named, "digest").select("id", "digest", "class_id")
 
 
 def _shingles_of(source: DataFrame, ids: DataFrame) -> DataFrame:
@@ -207,6 +216,13 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id names their class: one document of each class."""
-    kept = stored(near_duplicate_classes(docs, id_col, text_col).where(F.col(id_col) == F.col("class_id")).select(id_col).distinct(), "kept")
-    return docs.join(kept, id_col, "left_semi")
+    """One row of each class: the one whose id names the class.
+
+    Of several rows with that id, the one with the smallest digests of text and row is kept."""
+    own = F.min(F.when(F.col("id") == F.col("class_id"), F.col("digest")))
+    kept = stored(_members(docs, id_col, text_col).groupBy(F.col("id").alias(id_col)).agg(own.alias("_digest"), F.count("*").alias("_rows")).where("_digest IS NOT NULL"), "kept")
+    single = docs.join(kept.where("_rows = 1"), id_col, "left_semi")
+    # Only rows with a repeated id are shuffled.
+    repeated = docs.join(kept.where("_rows > 1"), id_col).where(_digest(id_col, text_col) == F.col("_digest"))
+    order = Window.partitionBy(id_col).orderBy(F.md5(F.to_json(F.struct(*docs.columns))))
+    return single.union(repeated.withColumn("_row", F.row_number().over(order)).where("_row = 1").select(*docs.columns))

@@ -63,7 +63,7 @@ def test_near_duplicates_by_class(docs):
     classes = {r.doc_id: r.class_id for r in prob_minhash.near_duplicate_classes(docs).collect()}
     if classes:
         assert classes == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8}
-        assert _ids(prob_minhash.without_near_duplicates(docs)) == [1, 4, 5, 6, 7, 8, 8]
+        assert _ids(prob_minhash.without_near_duplicates(docs)) == [1, 4, 5, 6, 7, 8]
 
 
 def test_benchmark_items_with_edits(spark, docs):
