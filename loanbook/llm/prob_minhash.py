@@ -1,6 +1,7 @@
-"""Near-duplicate documents by ProbMinHash over weighted word shingles.
+"""Near-duplicate documents by ProbMinHash over word shingles.
 
-Every distinct five-word shingle of a text has the weight 1 + ln(occurrences).
+Every distinct five-word shingle of a text has the weight 1, however often it occurs, so
+that candidates are found by the same similarity of sets that decides in the end.
 ProbMinHash (Ertl, 2020) lets each shingle arrive at random times at a rate of
 its weight and at a random slot each time; a slot keeps its earliest arrival.
 Two texts agree in a slot with their probability Jaccard similarity.  Once all
@@ -72,8 +73,8 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     factors = np.random.default_rng(11).integers(1, 2**63, (BANDS, BAND_SLOTS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in batches:
         for first, last, texts in slices(batch.column("text")):
-            text, shingle, count = distinct_shingles(texts, SHINGLE_WORDS)
-            slots = signatures(text, shingle, 1 + np.log(count), len(texts), BANDS * BAND_SLOTS)
+            text, shingle, _ = distinct_shingles(texts, SHINGLE_WORDS)
+            slots = signatures(text, shingle, np.ones(len(text)), len(texts), BANDS * BAND_SLOTS)
             bands = mix((mix(slots).reshape(-1, BANDS, BAND_SLOTS) * factors).sum(2, dtype=np.uint64))
             filled = np.isin(np.arange(len(texts)), text)
             lists = pa.ListArray.from_arrays(

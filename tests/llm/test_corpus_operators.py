@@ -66,6 +66,16 @@ def test_near_duplicates_by_class(docs):
         assert _ids(prob_minhash.without_near_duplicates(docs)) == [1, 4, 5, 6, 7, 8]
 
 
+def test_repeated_blocks_hide_no_near_duplicate():
+    texts = []
+    for seed in range(200):
+        block, rest = _words(2 * seed, 60), _words(2 * seed + 1, 150)
+        texts += [f"{block} {rest}", f"{block} " * 20 + rest]
+    batch = pa.RecordBatch.from_pydict({"id": range(len(texts)), "text": texts, "digest": texts})
+    buckets = [set(b) for out in prob_minhash._band_rows([batch]) for b in out.column("buckets").to_pylist()]
+    assert all(a & b for a, b in zip(buckets[::2], buckets[1::2]))
+
+
 def test_benchmark_items_with_edits(spark, docs):
     item = " ".join(LONG.split()[95:115])
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "!!"), (4, _words(9, 20))], "item_id int, text string")
