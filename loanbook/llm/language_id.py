@@ -26,7 +26,7 @@ from loanbook.llm.words import Texts, slices
 
 UNKNOWN = "und"
 SIZES, ROWS_LOG2, DIMENSIONS = (3, 5), 16, 16
-SAMPLE_PER_LANGUAGE, MOST_LANGUAGES = 600, 200
+SAMPLE_PER_LANGUAGE = 600
 EPOCHS, BATCH, RATE = 6, 32, 20.0
 LEAST_CONFIDENCE = 0.5
 FOLDS = 5
@@ -131,12 +131,11 @@ def fit(sample: list[tuple[str, bytes, bytes]]) -> Model:
 def train(labelled: DataFrame) -> Model | None:
     """Fit on ``(id, lang, text)``: of each language the ``SAMPLE_PER_LANGUAGE`` texts with the smallest id hashes.
 
-    NULLs and texts without letters don't count; None if nothing is left.  Of
-    more than ``MOST_LANGUAGES`` languages the most frequent are learned."""
+    NULLs and texts without letters don't count; None if nothing is left.  Every
+    language is learned, so the sample and the model grow with their number."""
     usable = labelled.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select("id", "lang")
-    common = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).select("lang")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = stored(usable.join(F.broadcast(common), "lang", "left_semi").withColumn("rank", rank).where(F.col("rank") <= SAMPLE_PER_LANGUAGE).select("id").distinct(), "sample")
+    chosen = stored(usable.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_PER_LANGUAGE).select("id").distinct(), "sample")
     bags = keep_ids(labelled.where("lang IS NOT NULL AND text IS NOT NULL"), chosen, "id")
     bags = bags.mapInArrow(_bags, f"id {dict(labelled.dtypes)['id']}, lang string, rows binary, shares binary")
     sample = sorted(map(tuple, bags.collect()), key=lambda r: (str(r[0]), r[1], r[2]))

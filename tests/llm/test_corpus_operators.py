@@ -130,6 +130,11 @@ def test_found_items_equal_those_of_the_plain_distance():
     assert 300 < found < 1500
 
 
+def test_every_labelled_language_is_learned(spark):
+    rows = [(i, f"l{i:03}", _words(i, 5)) for i in range(230)]
+    assert language_id.train(spark.createDataFrame(rows, "id int, lang string, text string")).languages == [lang for _, lang, _ in rows]
+
+
 def test_binomial_tail_is_exact():
     for k, n, p in [(0, 100, 0.05), (3, 200, 0.05), (9, 50, 0.3)]:
         assert math.isclose(quality_rules.binomial_tail(k, n, p), sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k + 1)), rel_tol=1e-9)
