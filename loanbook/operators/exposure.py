@@ -56,7 +56,7 @@ def exposure_concentration(exposure: DataFrame, top: int = 10) -> DataFrame:
     top_sum = funded.orderBy(F.col("total_amount").desc()).limit(top).agg(F.sum("total_amount")).scalar()
     totals = funded.agg(
         F.count(F.lit(1)).alias("n_customers"),
-        F.sum(F.col("total_amount").try_cast("decimal(38,10)")).cast("double").alias("total_amount"),
+        money_sum("total_amount").alias("total_amount"),
         F.sum(F.col("total_amount") * F.col("total_amount")).alias("_sq"),
         F.max("total_amount").alias("_max"),
     )

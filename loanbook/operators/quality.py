@@ -57,15 +57,20 @@ def null_counts(df: DataFrame, required=DEFAULT_RULES.required) -> DataFrame:
     )
 
 
-def moments_row(df: DataFrame, numeric=DEFAULT_RULES.numeric) -> DataFrame:
-    """One-row aggregate: per numeric field the count, mean and sample
-    deviation of its values that are neither NULL nor NaN."""
-    _require_columns(df, numeric)
+def moment_columns(numeric=DEFAULT_RULES.numeric) -> list[Column]:
+    """Aggregates: per numeric field the count, mean and sample deviation of
+    its values that are neither NULL nor NaN."""
     cols = []
     for i, f in enumerate(numeric):
         x = finite(F.col(f).cast("double"))
         cols += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}")]
-    return df.agg(*cols)
+    return cols
+
+
+def moments_row(df: DataFrame, numeric=DEFAULT_RULES.numeric) -> DataFrame:
+    """The moments of all rows, as one row."""
+    _require_columns(df, numeric)
+    return df.agg(*moment_columns(numeric))
 
 
 def numeric_moments(df: DataFrame, numeric=DEFAULT_RULES.numeric) -> DataFrame:

@@ -1,12 +1,14 @@
 """Approximate aggregates with stated error bounds.
 
 Each one is a mergeable sketch (HyperLogLog++ for distinct counts, the
-Greenwald-Khanna summary behind ``percentile_approx`` for quantiles), so
+Greenwald-Khanna summary behind ``percentile_approx`` for quantiles, a frequent-items sketch for large borrowers), so
 tasks summarise their rows and only the small sketches are shuffled.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ QUANTILE_ACCURACY = 10_000
 # HyperLogLog++ relative standard deviation; 0.005 keeps a 2% error bound
 # well beyond four standard deviations.
 DISTINCT_RSD = 0.005
+# Borrowers that a frequent-items sketch keeps.
+TRACKED_ITEMS = 10_000
 
 
 def approx_distinct_customers(loan_rows: DataFrame) -> DataFrame:
@@ -51,19 +55,16 @@ def approx_amount_quantiles_by_purpose(loan_rows: DataFrame) -> DataFrame:
 
 
 def customer_heavy_hitters(loan_rows: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Borrowers holding at least ``min_share`` of all rows, with their counts
-    and shares.
+    """Borrowers holding at least ``min_share`` of all rows, with estimated
+    counts and shares.
 
-    Counts per borrower are exact: the aggregate combines map-side, so even
-    a borrower holding a third of the rows reaches its reducer as one
-    partial count per task.  The total comes from a scalar subquery."""
-    total = loan_rows.agg(F.count(F.lit(1))).scalar()
-    counts = (
-        loan_rows.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("approx_rows"))
-        .withColumn("_n", total)
-    )
-    return counts.where(F.col("approx_rows") >= F.col("_n") * F.lit(min_share)).select(
-        "customer_id", "approx_rows", (F.col("approx_rows") / F.col("_n")).alias("share")
+    Each task keeps a frequent-items sketch of at most ``TRACKED_ITEMS``
+    borrowers, and only these sketches are shuffled.  A count is never too
+    low, and too high by at most 3.5 / ``TRACKED_ITEMS`` of all rows, so no borrower
+    is missed and none far below the limit is listed."""
+    most = math.ceil(1 / min_share) + 10  # so many can reach the limit, by their true or estimated counts
+    items = F.expr(f"approx_top_k(customer_id, {most}, {TRACKED_ITEMS}) FILTER (WHERE customer_id IS NOT NULL)")
+    found = loan_rows.agg(items.alias("items"), F.count(F.lit(1)).alias("n")).select("n", F.inline("items"))
+    return found.where(F.col("count") >= F.col("n") * F.lit(min_share)).select(
+        F.col("item").alias("customer_id"), F.col("count").alias("approx_rows"), (F.col("count") / F.col("n")).alias("share")
     )

@@ -38,13 +38,36 @@ def test_unfinished_parts_do_not_count(spark, tmp_path):
     assert values(spark, path) == {"a": 2.0}
 
 
-def test_snapshots_replace_older_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "UPDATES_PER_SNAPSHOT", 2)
+def test_merged_parts_replace_those_they_stand_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MOST_PARTS", 3)
     path = str(tmp_path / "table")
-    for k in range(5):
+    for k in range(9):
         upserts.upsert(versions(spark, (f"l{k}", k, float(k)), ("a", k, float(k))), path, current_loan_book)
-    assert any(name.endswith("snapshot") for name in os.listdir(path))
-    assert values(spark, path) == {"a": 4.0} | {f"l{k}": float(k) for k in range(5)}
+    assert len(upserts._current(spark, path)) <= 3 < len(os.listdir(path))
+    assert values(spark, path) == {"a": 8.0} | {f"l{k}": float(k) for k in range(9)}
+
+
+def test_small_updates_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MOST_PARTS", 3)
+    path = str(tmp_path / "table")
+    table = spark.range(50_000).selectExpr("concat('l', id) AS loan_id", "timestamp_seconds(0) AS received_at", "rand(1) AS v")
+    upserts.create(table, path, current_loan_book)
+    for k in range(1, 8):
+        upserts.upsert(versions(spark, ("l7", k, float(k))), path, current_loan_book)
+    assert upserts._current(spark, path)[0].number == 0
+    assert spark.read.parquet(*(part.path for part in upserts._current(spark, path)[1:])).count() <= 3
+    assert values(spark, path)["l7"] == 7.0 and upserts.read(spark, path, current_loan_book).count() == 50_000
+
+
+def test_cost_of_merges_follows_the_updates():
+    sizes, rewritten = [1000], 0
+    for _ in range(2000):
+        sizes.append(1)
+        if len(sizes) > upserts.MOST_PARTS:
+            n = upserts.parts_to_merge(sizes)
+            sizes[-n:] = [sum(sizes[-n:])]
+            rewritten += sizes[-1]
+    assert rewritten < 10 * 2000
 
 
 @pytest.mark.parametrize("text", ["two\nlines", "a\r\nb", 'say "yes"', "back\\slash\\", '\\"', " padded ", "a,b", None])
