@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import struct
+from string import punctuation
 
 from tokenizers import Tokenizer
 
@@ -18,7 +19,7 @@ from loanbook.llm.remembered import Remembered
 #: A space between two parts of a text; a space at the end of the text stays with the last part.
 CUT = re.compile(r" (?<=\S )(?=.)", re.DOTALL)
 SPACE = "Ġ"  # how byte-level vocabularies write a space
-MOST_PARTS = 500_000
+MOST_PARTS = 1_000_000
 
 
 class ByteTokenizer:
@@ -27,18 +28,35 @@ class ByteTokenizer:
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
-        self.known = Remembered(self._spaced, MOST_PARTS)
+        self.bare = Remembered(lambda part: self._ids(part, self.bare, ""), MOST_PARTS // 4)
+        self.spaced = Remembered(self._spaced, MOST_PARTS)
+
+    def _ids(self, part: str, table: Remembered, space: str) -> bytes:
+        """Ids of ``part``, put together from those of its words in ``table``, marks and lines where it has several."""
+        if part.isascii():
+            if part.isalpha():  # one word, whose bytes are written as they are
+                ids = [token.id for token in self.model.tokenize(SPACE + part if space else part)]
+                return struct.pack(f"<{len(ids)}I", *ids)
+            word = part.rstrip(punctuation)
+            if word.isalpha():
+                return table[word] + self.bare[part[len(word) :]]
+            line, end, rest = part.partition("\n")
+            if line and rest and not line[-1].isspace() and not rest[0].isspace():
+                return table[line] + self.bare[end] + self.bare[rest]
+        return self._whole(space + part)
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _spaced(self, part: str) -> bytes:
-        if part.isascii() and part.isalpha():  # one word, whose bytes are written as they are
-            ids = [token.id for token in self.model.tokenize(SPACE + part)]
-            return struct.pack(f"<{len(ids)}I", *ids)
-        return self._whole(" " + part)
+    def _spaced(self, part: str) -> bytes | None:
+        """Ids of a space and ``part``; None if these depend on what follows."""
+        return None if not part or part[-1].isspace() else self._ids(part, self.spaced, " ")
 
     def encode(self, text: str) -> bytes:
-        first, *parts = CUT.split(text)
-        return self._whole(first) + b"".join(map(self.known.__getitem__, parts))
+        first, *parts = text.split(" ")
+        found = list(map(self.spaced.__getitem__, parts))
+        if None in found or first[-1:].isspace() or text[:1] == " ":  # several white spaces in a row belong together
+            first, *parts = CUT.split(text)
+            found = [self.spaced[part] or self._whole(" " + part) for part in parts]
+        return self.bare[first] + b"".join(found)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from loanbook.llm import files
+from loanbook.llm.remembered import Remembered
 from loanbook.llm.tables import documents, stored
 from loanbook.llm.words import slices
 from loanbook.workspace import shared_work_dir
@@ -34,7 +36,8 @@ SHARD_TOKENS = 8_000_000
 MATRIX_TOKENS = 1 << 20
 BLOCK = 512  # bits between two running counts
 MAGIC = b"WAVTOK1\n"
-MOST_CACHED_WORDS = 1_000_000
+MOST_CACHED_WORDS = 500_000
+PUNCTUATION = string.punctuation.encode()
 
 
 class WaveletMatrix:
@@ -150,34 +153,33 @@ def read_shard(uri: str) -> TokenShard:
         return TokenShard(ids, lengths, [WaveletMatrix(m["tokens"], [part(n, np.uint8) for n in m["parts"]], m["zeros"]) for m in head["matrices"]])
 
 
-_encoders: dict[str, tuple[Tokenizer, dict[bytes, bytes]]] = {}
+class WordTokenizer:
+    """Little-endian 32-bit token ids of texts, without special tokens.
 
+    The tokenizer must drop white space, so that a text's ids are those of its words; each word is encoded once."""
 
-def _stem(word: bytes) -> tuple[bytes, bytes]:
-    """Split off a full stop or comma after a letter, which is always a token of its own at the end of a word."""
-    return (word[:-1], word[-1:]) if word[-1:] in (b".", b",") and word[-2:-1].isalpha() else (word, b"")
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
+        self.known = Remembered(self._word, MOST_CACHED_WORDS)
 
+    def _word(self, word: bytes) -> bytes:
+        if word.isalpha():  # ASCII letters are one word of the model
+            ids = [token.id for token in self.model.tokenize(word.lower().decode())]
+        elif (letters := word.rstrip(PUNCTUATION)).isalpha():  # marks after a word are tokens of their own
+            return self.known[letters] + self.known[word[len(letters) :]]
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-def encode(column: pa.Array, tokenizer_file: str) -> Iterator[bytes]:
-    """Little-endian 32-bit token ids of each text, without special tokens.
+    def encode(self, column: pa.Array) -> Iterator[bytes]:
+        for _, _, texts in slices(column, 4 << 20, 1 << 16):
+            data, offsets = texts.data.tobytes(), texts.offsets.tolist()
+            for a, b in zip(offsets, offsets[1:]):
+                yield b"".join(map(self.known.__getitem__, data[a:b].split()))
 
-    The tokenizer must drop white space, so that a text's ids are those of its words; each word is encoded once."""
-    if tokenizer_file not in _encoders:
-        _encoders[tokenizer_file] = Tokenizer.from_file(tokenizer_file), {}
-    tokenizer, known = _encoders[tokenizer_file]
-    for _, _, texts in slices(column, 4 << 20, 1 << 16):
-        data, offsets = texts.data.tobytes(), texts.offsets.tolist()
-        if len(known) > MOST_CACHED_WORDS:
-            known.clear()
-        split = [data[a:b].split() for a, b in zip(offsets, offsets[1:])]
-        new = {word: _stem(word) for word in set().union(*split).difference(known)}
-        stems = list({stem for pair in new.values() for stem in pair}.difference(known))
-        for stem, found in zip(stems, tokenizer.encode_batch_fast([w.decode() for w in stems], add_special_tokens=False)):
-            known[stem] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        for word, (stem, mark) in new.items():
-            known[word] = known[stem] + known[mark]
-        for words in split:
-            yield b"".join(map(known.__getitem__, words))
+
+_tokenizers: dict[str, WordTokenizer] = {}
 
 
 def write_token_shards(docs: DataFrame, folder: str, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -190,6 +192,9 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_file: str, id_col
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizers.get(tokenizer_file)
+        if tokenizer is None:
+            tokenizer = _tokenizers[tokenizer_file] = WordTokenizer(tokenizer_file)
         ids, parts, size, shard = [], [], 0, 0
 
         def flush() -> pa.RecordBatch:
@@ -199,7 +204,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_file: str, id_col
             return pa.RecordBatch.from_pylist([row], pa.schema([("file", pa.string()), ("part", pa.int32()), ("shard", pa.int32()), ("documents", pa.int64()), ("tokens", pa.int64())]))
 
         for batch in batches:
-            for key, tokens in zip(batch.column("id").fill_null(-(2**63)).to_pylist(), encode(batch.column("text"), tokenizer_file)):
+            for key, tokens in zip(batch.column("id").fill_null(-(2**63)).to_pylist(), tokenizer.encode(batch.column("text"))):
                 ids.append(key)
                 parts.append(tokens + end)
                 size += len(parts[-1]) // 4
