@@ -1,12 +1,15 @@
-"""Perplexity of documents under a Kneser-Ney model of trusted text.
-
-The model predicts each character from the three before it.  Bytes of the UTF-8
-text fall into 64 classes, so a model has at most 64**4 n-grams whatever the size of the
-corpus, and a table of their probabilities fits into every worker.  Counts are
-summed over all trusted documents and joined with the counts of their contexts
-and suffixes in Spark (Chen and Goodman's interpolated modified Kneser-Ney
-smoothing).  A document is kept if its perplexity is at most a high quantile of
-the perplexities of trusted documents in its language.
+"""Perplexity of documents under a Kneser-Ney model of the words of trusted text.
+
+The model predicts each word, and the end of a text, from the word before it (Chen and
+Goodman's interpolated modified Kneser-Ney smoothing).  It holds every word and
+every pair of neighbours of the trusted text, so it grows with that text, and it is a
+table that no task or driver ever holds as a whole.
+
+Its values add up: a word is worth ln(P(word) / P(unknown word)) plus the logarithm of the
+share that it leaves to words not seen behind it, and a known pair is worth what
+it adds to its two words.  The log-probability of a document is the sum over its words and
+pairs, which is one join with the model and one aggregate.  The most frequent words and
+pairs are looked up inside the tasks instead, so that none of them becomes a hot key.
 """
 
 from __future__ import annotations
@@ -15,140 +18,154 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.tables import documents, keep_ids, stored
-from loanbook.llm.words import Texts, slices
+from loanbook.llm.tables import documents, keep_ids, small_batches, stored
+from loanbook.llm.words import Texts, mix, slices, words
 
-ORDER, BITS = 4, 6
 TRUSTED_QUANTILE = 0.995
+#: One in so many trusted documents isn't learned from; these set the thresholds.
+FOLDS = 5
+#: Entries of the model that every task holds, 16 bytes each.
+FREQUENT = 1 << 17
+START, END = np.uint64(1), np.uint64(2)
+#: Punctuation, and characters of scripts that put no space between words, are words of their own.
+SINGLE = r"[^\p{L}\p{M}\p{N}\s]|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
-def _classes() -> np.ndarray:
-    """Class of each byte: letters one each, white space, digits, full stop, comma, other ASCII, first and later bytes of other characters."""
-    out = np.full(256, 56, np.uint32)
-    out[ord("a") : ord("z") + 1] = np.arange(26)
-    out[ord("A") : ord("Z") + 1] = np.arange(26, 52)
-    out[[0x20, *range(0x09, 0x0E)]] = 52
-    out[ord("0") : ord("9") + 1] = 53
-    out[ord(".")], out[ord(",")] = 54, 55
-    out[0xC0:] = 57
-    out[0x80:0xC0] = 58 + np.arange(0x40) % 6
-    return out
+def separated(text: Column) -> Column:
+    """The text in lower case with white space between all words."""
+    return F.regexp_replace(F.lower(text), SINGLE, " $0 ")
 
 
-_CLASS = _classes()
+def _neighbours(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, hash of the word before and hash of the word for every word and end of a text; words per text.
 
+    Texts without words have none."""
+    found = words(texts)
+    filled = np.flatnonzero(found.counts)
+    lengths = found.counts[filled] + 2
+    ends = np.cumsum(lengths)
+    line = np.zeros(int(ends[-1]) if len(ends) else 0, np.uint64)
+    line[ends - lengths], line[ends - 1] = START, END
+    line[line == 0] = found.hashes
+    follows = np.ones(len(line), bool)
+    follows[ends - lengths] = False
+    at = np.flatnonzero(follows)
+    return np.repeat(filled, lengths)[at], line[at - 1], line[at], found.counts
 
-def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte, and whether it lies inside one text."""
-    symbols = _CLASS[texts.data]
-    grams = symbols.copy()
-    for back in range(1, ORDER):
-        grams[back:] |= symbols[:-back] << np.uint32(BITS * back)
-    whole = np.ones(len(symbols), bool)
-    for back in range(ORDER - 1):
-        at = texts.offsets[:-1] + back
-        whole[at[at < len(whole)]] = False
-    return grams, whole
+
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return before ^ (word << np.uint64(1) | word >> np.uint64(63))
+
+
+def _pair_column(before: str, word: str) -> Column:
+    return F.col(before).bitwiseXOR(F.shiftleft(word, 1).bitwiseOR(F.shiftrightunsigned(word, 63)))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << BITS * ORDER, np.int64)
     for batch in batches:
-        for _, _, texts in slices(batch.column("text"), 32 << 20):
-            grams, whole = _grams(texts)
-            counts += np.bincount(grams[whole], minlength=len(counts))
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["gram", "n"])
-
-
-def _smoothed(counts: DataFrame, lower: DataFrame | None) -> DataFrame:
-    """``(gram, p, context_rest)`` of one order from its counts and the next lower order.
-
-    ``context_rest`` is the share that the gram's context leaves to the lower order."""
-    sizes = counts.agg(*(F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4))).first()
-    n1, n2, n3, n4 = (float(x) for x in sizes)
-    y = n1 / (n1 + 2 * n2) if n1 and n2 and n3 and n4 else None
-    cuts = (0.5, 0.5, 0.5) if y is None else (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
-    cuts = [min(max(d, 0.05), k - 0.05) for k, d in enumerate(cuts, 1)]
-    cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
-    counts = counts.withColumn("context", F.shiftright("gram", BITS)).withColumn("cut", cut)
-    contexts = counts.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("rest"))
-    joined = counts.join(contexts, "context").withColumn("context_rest", F.col("rest") / F.col("total"))
-    own = (F.col("n") - F.col("cut")) / F.col("total")
-    if lower is None:
-        return joined.select("gram", (own + F.col("context_rest") / (1 << BITS)).alias("p"), "context_rest")
-    below = lower.select(F.col("gram").alias("suffix"), F.col("p").alias("below"))
-    return joined.join(below, "suffix").select("gram", (own + F.col("context_rest") * F.col("below")).alias("p"), "context_rest")
-
-
-def train(texts: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Kneser-Ney model of a ``text`` column: (n-grams, probabilities, rests of their contexts) per order from 1.
-
-    Lower orders count the different n-grams that a suffix ends."""
-    top = texts.select("text").mapInArrow(_count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    counts = {ORDER: stored(top, "ngrams")}
-    suffix = lambda order: F.col("gram").bitwiseAND((1 << BITS * (order - 1)) - 1)
-    for order in range(ORDER, 1, -1):
-        counts[order] = counts[order].withColumn("suffix", suffix(order))
-        counts[order - 1] = counts[order].groupBy(F.col("suffix").alias("gram")).agg(F.count("*").alias("n"))
-    model, lower = [], None
-    for order in range(1, ORDER + 1):
-        lower = stored(_smoothed(counts[order], lower), "smoothed")
-        rows = lower.toArrow()  # at most 64**order rows
-        model.append(tuple(rows.column(c).to_numpy() for c in ("gram", "p", "context_rest")))
-    return model
-
-
-def log_probabilities(model: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Natural logarithm of the probability of every possible n-gram's last symbol."""
-    table = np.full(1, 1 / (1 << BITS))
-    for order, (gram, p, rest) in enumerate(model, 1):
-        contexts = np.ones(1 << BITS * (order - 1), np.float32)
-        contexts[gram >> BITS] = rest
-        below = np.resize(table, 1 << BITS * order) if order > 1 else np.repeat(table, 1 << BITS)
-        table = (below.reshape(-1, 1 << BITS) * contexts[:, None]).ravel().astype(np.float32)
-        table[gram] = p
-    return np.log(np.maximum(table, 1e-12))
-
-
-def score(docs: DataFrame, model: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
-    """Add ``perplexity`` per character to ``(id, stratum, text)`` in place of the text; NULL for under four bytes."""
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = log_probabilities(model)
+        for _, _, texts in slices(batch.column("text"), 4 << 20):
+            _, before, word, _ = _neighbours(texts)
+            _, first, n = np.unique(_pair(before, word), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(before[first].view(np.int64)), pa.array(word[first].view(np.int64)), pa.array(n)], names=["before", "word", "n"])
+
+
+def _discount(counts: DataFrame) -> Column:
+    """What modified Kneser-Ney smoothing takes from a count ``n`` of this table."""
+    n1, n2, n3, n4 = counts.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first()
+    cuts = [0.5, 0.5, 0.5]
+    if n1 and n2 and n3 and n4:
+        y = n1 / (n1 + 2 * n2)
+        cuts = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
+    cuts = [min(max(cut, 0.05), k - 0.05) for k, cut in enumerate(cuts, 1)]
+    return F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
+
+
+def train(texts: DataFrame) -> tuple[DataFrame, float | None]:
+    """``(gram, n, value)`` for all words and pairs of a ``text`` column, and the probability of an unknown word.
+
+    The probability is None if there are no words."""
+    pairs = texts.select(separated(F.col("text")).alias("text")).mapInArrow(_count, "before bigint, word bigint, n bigint")
+    pairs = stored(pairs.groupBy("before", "word").agg(F.sum("n").alias("n")), "pairs")
+    pairs = pairs.withColumn("cut", _discount(pairs))
+    # A word alone is as likely as the number of different words that it follows.
+    single = stored(pairs.groupBy("word").agg(F.count("*").alias("n")), "words")
+    single = single.withColumn("cut", _discount(single))
+    total, cut, kinds = single.agg(F.sum("n"), F.sum("cut"), F.count("*")).first()
+    unknown = cut / total / (kinds + 1) if total else None
+    single = single.select("word", ((F.col("n") - F.col("cut")) / F.lit(total) + F.lit(unknown)).alias("p"))
+    contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("rest"))
+    both = stored(single.join(contexts.withColumnRenamed("before", "word"), "word", "full_outer"), "words")
+
+    worth = F.coalesce(F.ln(F.col("p") / F.lit(unknown)), F.lit(0.0)) + F.coalesce(F.ln("rest"), F.lit(0.0))
+    alone = both.select(F.col("word").alias("gram"), F.coalesce("total", F.lit(0)).alias("n"), worth.alias("value"))
+    joined = pairs.join(both.select(F.col("word").alias("before"), "total", "rest"), "before").join(both.select("word", "p"), "word")
+    lower = F.col("rest") * F.col("p")
+    gain = F.ln(((F.col("n") - F.col("cut")) / F.col("total") + lower) / lower)
+    return stored(alone.union(joined.select(_pair_column("before", "word"), "n", gain)), "model"), unknown
+
+
+def score(docs: DataFrame, model: DataFrame, unknown: float | None) -> DataFrame:
+    """``(id, stratum, words, perplexity)`` for every row of ``(id, stratum, text)``; perplexity is per word.
+
+    It is NULL for texts without words, and for all if the model knows none."""
+    top = model.orderBy(F.desc("n"), "gram").limit(FREQUENT).select("gram", "value").toArrow().sort_by("gram")
+    grams, values = (np.append(top.column(c).to_numpy(), last) for c, last in (("gram", np.iinfo(np.int64).max), ("value", 0.0)))
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each document with the sum of its frequent entries, and one for each other entry."""
         for batch in batches:
-            for first, last, texts in slices(batch.column("text")):
-                grams, whole = _grams(texts)
-                logs = np.where(whole, table[grams], np.float32(0))
-                sums = np.diff(np.concatenate([[0], np.cumsum(logs, dtype=np.float64)])[texts.offsets])
-                n = np.maximum(np.diff(texts.offsets) - ORDER + 1, 0)
-                values = pa.array(np.exp(-sums / np.maximum(n, 1)), mask=n == 0)
+            for first, last, texts in slices(batch.column("text"), 1 << 20):
+                text, before, word, counts = _neighbours(texts)
+                # The start of a text is no word, but leaves a share like one.
+                opens = before == START
+                text = np.concatenate([text, text, text[opens]])
+                gram = np.concatenate([word, _pair(before, word), before[opens]]).view(np.int64)
+                at = np.searchsorted(grams[:-1], gram)
+                known = grams[at] == gram
+                sums = np.bincount(text[known], values[at[known]], len(texts))
                 rows = batch.slice(first, last - first)
-                yield pa.RecordBatch.from_arrays([rows.column("id"), rows.column("stratum"), values], names=["id", "stratum", "perplexity"])
-
-    return docs.mapInArrow(scored, f"id {dict(docs.dtypes)['id']}, stratum string, perplexity double")
+                own = rows.column("row").to_numpy()
+                # A document's own row gets a key that no word has, not NULL, which would gather all of them in one task.
+                keys = mix(own.view(np.uint64) ^ np.uint64(0xA5A5A5A5A5A5A5A5)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([rows.column("row"), pa.array(keys), rows.column("id"), rows.column("stratum"), pa.array(counts), pa.array(sums)], names=names)
+                rest = own[text[~known]]
+                nothing = [pa.nulls(len(rest), t) for t in (batch.column("id").type, batch.column("stratum").type, pa.int64(), pa.float64())]
+                yield pa.RecordBatch.from_arrays([pa.array(rest), pa.array(gram[~known]), *nothing], names=names)
+
+    names = ["row", "gram", "id", "stratum", "words", "known"]
+    source = docs.select(F.monotonically_increasing_id().alias("row"), "id", "stratum", separated(F.col("text")).alias("text"))
+    entries = source.mapInArrow(looked_up, f"row bigint, gram bigint, id {dict(docs.dtypes)['id']}, stratum string, words bigint, known double")
+    valued = entries.join(model.select("gram", "value"), "gram", "left")
+    value = F.when(F.col("words").isNull(), F.coalesce("value", F.lit(0.0))).otherwise(F.col("known"))
+    sums = valued.groupBy("row").agg(F.max("id").alias("id"), F.max("stratum").alias("stratum"), F.max("words").alias("words"), F.sum(value).alias("log"))
+    events = F.col("words") + 1  # the end of the text is predicted too
+    perplexity = F.when(F.col("words") > 0, F.exp(-F.col("log") / events) / F.lit(unknown))
+    return sums.select("id", "stratum", "words", perplexity.alias("perplexity"))
 
 
 def judge_by_perplexity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang", good_col: str = "quality") -> DataFrame:
-    """``(id_col, perplexity, most, kept)`` for every document.
+    """``(id_col, perplexity, most, kept)`` for every row of ``docs``.
 
-    Documents that ``labels`` marks with 1 are the trusted text.  ``most`` is the
-    quantile of their perplexities in the document's stratum, or of all of them
-    where the stratum (or a NULL one) has none.  Texts of under four bytes and
-    NULL texts can't be judged and aren't kept.  Without trusted text, all
-    others are kept."""
+    Documents that ``labels`` marks with 1 are the trusted text.  The model learns from four
+    fifths of them.  ``most`` is a high quantile of the others' perplexities in the document's
+    stratum, or of all of theirs where the stratum (or a NULL one) has none.  Texts without words
+    and NULL texts have no perplexity and aren't kept.  Where nothing sets a
+    threshold, all other documents are kept."""
     source = docs.select(F.col(id_col).alias("id"), F.col(stratum_col).cast("string").alias("stratum"), F.col(text_col).alias("text"))
-    good = stored(labels.where(F.col(good_col) == 1).select(F.col(id_col).alias("id")).distinct(), "trusted")
-    scores = stored(score(source, train(keep_ids(source, good, "id"))), "perplexity")
+    good = labels.where(F.col(good_col) == 1).select(F.col(id_col).alias("id")).distinct()
+    good = stored(good.withColumn("learned", F.crc32(F.col("id").cast("string")) % FOLDS != 0), "trusted")
+    learned = stored(good.where("learned").select("id"), "learned")
+    with small_batches(docs.sparkSession):
+        scores = stored(score(source, *train(keep_ids(source, learned, "id"))), "perplexity")
     quantile = F.percentile_approx("perplexity", TRUSTED_QUANTILE, 10_000)
-    trusted = stored(scores.join(good, "id", "left_semi"), "trusted")
-    strata = stored(trusted.where("stratum IS NOT NULL").groupBy(F.col("stratum")).agg(quantile.alias("own")), "quantiles")
-    overall = trusted.agg(quantile).first()[0]
+    others = stored(scores.join(good.where("NOT learned"), "id", "left_semi"), "others")
+    strata = stored(others.where("stratum IS NOT NULL").groupBy("stratum").agg(quantile.alias("own")), "quantiles")
+    overall = others.agg(quantile).first()[0]
     most = F.coalesce("own", F.lit(overall).cast("double"))
-    kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= most, F.lit(True))
+    kept = (F.col("words") > 0) & F.coalesce(F.col("perplexity") <= most, F.lit(True))
     return scores.join(strata, "stratum", "left").select(F.col("id").alias(id_col), "perplexity", most.alias("most"), kept.alias("kept"))
 
 

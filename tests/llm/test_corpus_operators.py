@@ -149,11 +149,6 @@ def test_mix_targets_and_limits(spark):
         assert abs(sum(r.taken for r in mixed if (r.source_size, r.target) == (size, target)) - target) <= 7
 
 
-def test_probabilities_of_the_language_model_sum_to_one(spark):
-    table = kneser_ney.log_probabilities(kneser_ney.train(spark.createDataFrame([(LONG,), (None,)], "text string")))
-    assert np.allclose(np.exp(table.astype(np.float64)).reshape(-1, 64).sum(1), 1, atol=1e-4)
-
-
 def test_random_strings_are_told_from_identifiers(spark):
     docs = spark.createDataFrame([(i, _words(i, 50) + " configuration_directory maximum_connection_count") for i in range(50)], "doc_id int, text string")
     made_up = "é key Zq8vK2xT7mWp4RjL9sYb3NcD, then secret: 'abcdefgh' and configuration_directory"
