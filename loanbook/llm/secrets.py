@@ -12,6 +12,7 @@ them but no positions; both lists together give each match's start.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -35,21 +36,42 @@ SMOOTHING, PRIOR = 0.5, 5.0
 SAMPLE_DOCUMENTS, DIGESTS = 2_000, 10
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each element of an array, the combination of all up to it.
+
+    Each step combines elements twice as far apart as the one before, so long arrays aren't copied once per element."""
+    distances = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    step = lambda sums, d: F.transform(sums, lambda x, i: F.when(i >= d, combine(x, F.get(sums, i - d))).otherwise(x))
+    return F.aggregate(distances, values, step)
+
+
 def spans(text: Column, kind: str, pattern: str) -> Column:
     """``array<struct<start, rank, end, found>>`` of a pattern's matches, leftmost first and without overlaps."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g).cast("bigint"))
-    rank = F.lit(KINDS.index(kind))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<struct<start:bigint,rank:int,end:bigint,found:string>>").alias("spans"))
+    length = lambda part: F.length(part).cast("bigint")
+    gaps = F.slice(F.transform(F.split(text, pattern, -1), length), F.lit(1), F.size(matches))
+    before = F.concat(F.array(F.lit(0).cast("bigint")), F.transform(F.slice(matches, F.lit(1), F.size(matches) - 1), length))
+    starts = running(F.zip_with(gaps, before, lambda gap, match: gap + match), lambda x, y: x + y)
+    span = lambda start, found: F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (start + F.length(found)).alias("end"), found.alias("found"))
+    possible = reduce(or_, (F.contains(text, F.lit(c)) for c in NEEDED[kind])) if kind in NEEDED else F.lit(True)
+    nothing = F.array().cast("array<struct<start:bigint,rank:int,end:bigint,found:string>>")
+    return F.when(possible & text.rlike(pattern), F.zip_with(starts, matches, span)).otherwise(nothing)
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + pair["gap"]
-        end = begin + F.length(pair["found"])
-        return F.struct(end.alias("at"), F.array_append(state["spans"], F.struct(begin.alias("start"), rank.alias("rank"), end.alias("end"), pair["found"].alias("found"))).alias("spans"))
 
-    pairs = F.filter(F.arrays_zip(gaps.alias("gap"), matches.alias("found")), lambda p: p["found"].isNotNull())
-    possible = reduce(or_, (F.contains(text, F.lit(c)) for c in NEEDED[kind])) if kind in NEEDED else F.lit(True)
-    return F.when(possible & text.rlike(pattern), F.aggregate(pairs, start, step, lambda s: s["spans"])).otherwise(start["spans"])
+def apart_from(candidates: Column, known: Column) -> Column:
+    """The spans of ``candidates``, which don't overlap each other, that overlap none of ``known``.
+
+    In order of candidates' ends and known spans' starts, a candidate overlaps one
+    before it exactly if the greatest end so far is beyond its start."""
+    nothing = F.lit(None).cast("struct<start:bigint,rank:int,end:bigint,found:string>")
+    # At equal places a candidate comes first, as spans that only touch don't overlap.
+    event = lambda at, order, reach, span: F.struct(at.alias("at"), F.lit(order).alias("order"), reach.alias("reach"), span.alias("span"))
+    events = F.array_sort(F.concat(
+        F.transform(candidates, lambda s: event(s["end"], 0, F.lit(0).cast("bigint"), s)), F.transform(known, lambda s: event(s["start"], 1, s["end"], nothing)),
+    ))
+    reached = running(F.transform(events, lambda e: e["reach"]), lambda x, y: F.greatest(x, y))
+    free = F.zip_with(events, reached, lambda e, reach: F.when(e["span"]["start"] >= reach, e["span"]))
+    return F.when(F.size(known) == 0, candidates).otherwise(F.filter(free, lambda s: s.isNotNull()))
 
 
 def labelled_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -69,14 +91,11 @@ def labelled_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return ordinary.select("string", F.lit(False).alias("random")).union(random.select("string", F.lit(True).alias("random")))
 
 
-def _code(string: Column, i: Column) -> Column:
-    return F.ascii(F.substring(string, i, F.lit(1)))
-
-
 def _pairs(string: Column) -> Column:
     """Number a * 128 + b of each two neighbouring ASCII characters."""
-    steps = F.when(F.length(string) > 1, F.sequence(F.lit(1), F.length(string) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(steps, lambda i: _code(string, i) * 128 + _code(string, i + 1))
+    codes = F.transform(F.split(string, ""), lambda c: F.ascii(c))
+    others = F.greatest(F.length(string) - 1, F.lit(0))
+    return F.zip_with(F.slice(codes, F.lit(1), others), F.slice(codes, F.lit(2), others), lambda a, b: a * 128 + b)
 
 
 def ratio_table(samples: DataFrame) -> DataFrame:
@@ -109,12 +128,9 @@ def find_secrets(docs: DataFrame, samples: DataFrame, id_col: str = "doc_id", te
     assigned = F.filter("assign", lambda s: F.length(F.regexp_extract(s["found"], ASSIGNED, 1)) >= LEAST_ASSIGNED)
     known = found.select(id_col, "random", "ratios", F.concat(assigned, "access", "hex").alias("known"))
 
-    def is_random(s: Column) -> Column:
-        free = ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        ratio = F.aggregate(_pairs(s["found"]), F.lit(0.0), lambda total, pair: total + F.get("ratios", pair))
-        return free & (ratio >= LEAST_RATIO)
-
-    spotted = F.array_sort(F.concat("known", F.filter("random", is_random)))
+    ratio = lambda s: F.aggregate(_pairs(s["found"]), F.lit(0.0), lambda total, pair: total + F.get("ratios", pair))
+    random = F.filter(apart_from(F.col("random"), F.col("known")), lambda s: ratio(s) >= LEAST_RATIO)
+    spotted = F.array_sort(F.concat("known", random))
     names = F.array(*map(F.lit, KINDS))
     named = F.transform(spotted, lambda s: F.struct(s["start"].alias("start"), F.get(names, s["rank"]).alias("kind"), s["end"].alias("end"), s["found"].alias("found")))
     return known.select(id_col, named.alias("secrets"))
