@@ -3,6 +3,7 @@
 Texts and items are compared in lower case with one space between runs of letters and digits.  An item of n
 characters may differ by ``EDITS`` * n insertions, deletions and replacements.  Cut into one
 piece more than that, at least one piece must appear unchanged (pigeonhole).
+Items too short for an edit must appear as whole words: "yes" isn't found in "yesterday".
 An Aho-Corasick automaton finds all pieces of all items in one pass over a
 text, and Myers' bit-parallel algorithm computes the edit distance around each hit.
 """
@@ -89,6 +90,8 @@ def _finder(items: list[tuple[object, str]], id_type: pa.DataType | None = None)
                         start = last + 1 - end
                         if k in best or start < -edits or start + n > len(text) + edits:
                             continue
+                        if not edits and f"{text[max(0, start - 1) : start]}{text[last + 1 : last + 2]}".strip():
+                            continue  # inside a longer word
                         # One window serves all hits that start in the same run of edits + 1 places, in any order.
                         run = start // (edits + 1)
                         if (k, run) in tried:
@@ -123,6 +126,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     for row in [*items.toLocalIterator(), None]:
         if block and (row is None or size > BLOCK_CHARS):
             found = source.mapInArrow(_finder(block, arrow_type), schema)
+            if row is not None:
+                found = stored(found, "found")  # so that the driver holds one block only
             out, block, size = found if out is None else out.union(found), [], 0
         if row is not None:
             block.append((row["item"], row["text"]))
@@ -133,7 +138,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
 
 def without_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item."""
+    """The rows of ``docs`` that hold no benchmark item.
+
+    Rows that share their id with a row that holds one are dropped too; rows without an id are kept."""
     found = stored(find_items(docs, benchmark, id_col, text_col).select(id_col).distinct(), "contaminated")
     return docs.join(found, id_col, "left_anti")
 

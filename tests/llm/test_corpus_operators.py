@@ -115,6 +115,13 @@ def test_repeated_phrases_hide_no_item():
     assert _items_in("some text " + "".join(edited), ["".join(parts)]) == {0}
 
 
+def test_short_items_are_whole_words(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 3)  # an item or two at a time
+    docs = spark.createDataFrame([(1, "Yesterday, eyes"), (2, "Eyes? Yes!"), (3, "yes"), (4, "no, yes no")], "doc_id int, text string")
+    items = spark.createDataFrame([(1, "Yes."), (2, "no"), (3, "yes: no")], "item_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, items).collect()} == {(2, 1), (3, 1), (4, 1), (4, 2), (4, 3)}
+
+
 def test_found_items_equal_those_of_the_plain_distance():
     draw, found = random.Random(8), 0
     for _ in range(1500):
@@ -125,6 +132,8 @@ def test_found_items_equal_those_of_the_plain_distance():
             text[draw.randrange(min(len(text), draw.choice([8, 1000])))] = draw.choice(["", "a", "b", "cd"])
         text = "".join(draw.choice("abcd") for _ in range(draw.choice([0, 0, 5, 40]))) + "".join(text) + phrase * draw.randint(0, 2)
         there = decontamination.nearest(decontamination.letter_masks(item), len(item), text, int(len(item) * decontamination.EDITS))
+        if len(item) * decontamination.EDITS < 1:  # short items are whole words
+            there = f" {item} " in f" {text} "
         assert _items_in(text, [item]) == ({0} if there else set())
         found += bool(there)
     assert 300 < found < 1500
