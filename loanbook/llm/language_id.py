@@ -27,6 +27,8 @@ from loanbook.llm.words import Texts, slices
 UNKNOWN = "und"
 SIZES, ROWS_LOG2, DIMENSIONS = (3, 5), 16, 16
 SAMPLE_PER_LANGUAGE = 600
+#: Different subword runs that a sampled text is learned from, so that its length doesn't matter (24 KB a text).
+SAMPLE_RUNS = 4096
 EPOCHS, BATCH, RATE = 6, 32, 20.0
 LEAST_CONFIDENCE = 0.5
 FOLDS = 5
@@ -77,13 +79,16 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Table rows of each text and their shares, as binaries."""
+    """Table rows of each text and their shares, as binaries; of a long text the ``SAMPLE_RUNS`` most frequent."""
     for batch in batches:
         out = []
         for _, _, texts in slices(batch.column("text")):
             found = list(_features(texts))
             for i in range(len(texts)):
                 rows, counts = np.unique(np.concatenate([r[o[i] : o[i + 1]] for r, o in found]), return_counts=True)
+                if len(rows) > SAMPLE_RUNS:
+                    most = np.sort(np.argsort(-counts, kind="stable")[:SAMPLE_RUNS])
+                    rows, counts = rows[most], counts[most]
                 out.append((rows.astype(np.uint16).tobytes(), (counts / max(counts.sum(), 1)).astype(np.float32).tobytes()))
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("lang"), pa.array([x for x, _ in out], pa.binary()), pa.array([x for _, x in out], pa.binary())], names=["id", "lang", "rows", "shares"])
 
