@@ -1,7 +1,8 @@
 """Near-duplicate documents by ProbMinHash over word shingles.
 
-Every distinct five-word shingle of a text has the weight 1, however often it occurs, so
-that candidates are found by the same similarity of sets that decides in the end.
+A distinct five-word shingle weighs 1 to 1.25, more if its words are long, as short ones are often
+phrases of many texts.  It has this weight in every text and however often it occurs, so that candidates are
+found by nearly the same similarity of sets that decides in the end.
 ProbMinHash (Ertl, 2020) lets each shingle arrive at random times at a rate of
 its weight and at a random slot each time; a slot keeps its earliest arrival.
 Two texts agree in a slot with their probability Jaccard similarity.  Once all
@@ -33,7 +34,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SMALL_BUCKET, BLOCK = 16, 512
 ARRIVALS = 16_384  # about as many are drawn at once
-BANDS, BAND_SLOTS = 32, 6  # a pair at the similarity 0.8 shares no band once in 17,000 times
+#: A pair at the similarity 0.8 shares no band once in 17,000 times, and once in 1,000 if all shingles that differ weigh
+#: most and all common ones least (a probability Jaccard similarity of 0.8 / (0.8 + 0.2 * 1.25) = 0.76).
+BANDS, BAND_SLOTS = 32, 6
 
 
 def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_texts: int, slots: int) -> np.ndarray:
@@ -69,12 +72,17 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_text
     return winner.reshape(n_texts, slots)
 
 
+def weights(shingle: np.ndarray) -> np.ndarray:
+    """1 to 1.25 by the length of a shingle's words, which the lowest bits of its hash tell."""
+    return 1 + (shingle & np.uint64(15)).astype(np.float64) / 60
+
+
 def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     factors = np.random.default_rng(11).integers(1, 2**63, (BANDS, BAND_SLOTS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in batches:
         for first, last, texts in slices(batch.column("text")):
             text, shingle, _ = distinct_shingles(texts, SHINGLE_WORDS)
-            slots = signatures(text, shingle, np.ones(len(text)), len(texts), BANDS * BAND_SLOTS)
+            slots = signatures(text, shingle, weights(shingle), len(texts), BANDS * BAND_SLOTS)
             bands = mix((mix(slots).reshape(-1, BANDS, BAND_SLOTS) * factors).sum(2, dtype=np.uint64))
             filled = np.isin(np.arange(len(texts)), text)
             lists = pa.ListArray.from_arrays(

@@ -134,9 +134,15 @@ def windows(hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarr
 def distinct_shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, 48-bit hash and count of each distinct run of ``size`` words per text, sorted.
 
-    A text of fewer words, but one at least, is a single shingle."""
+    The lowest four bits of a hash grow with the length of its words, from 0 for two bytes a word or
+    fewer to 15 for eight or more.  A text of fewer words, but one at least, is a single shingle."""
     found = words(texts)
     hashes, at = windows(found.hashes, found.counts, size)
+    if len(at):
+        lengths = np.add.reduceat(~_SPACES[texts.data], found.starts, dtype=np.int64)
+        total = np.concatenate([[0], np.cumsum(lengths)])
+        length = np.clip((total[at + size] - total[at] - 2 * size) * 15 // (6 * size), 0, 15).astype(np.uint64)
+        hashes = hashes & ~np.uint64(15 << 16) | length << np.uint64(16)
     text = found.text[at]
     short = np.flatnonzero((found.counts > 0) & (found.counts < size))
     if len(short):
