@@ -125,7 +125,7 @@ def score(docs: DataFrame, model: DataFrame, unknown: float | None) -> DataFrame
                 gram = np.concatenate([word, _pair(before, word), before[opens]]).view(np.int64)
                 at = np.searchsorted(grams[:-1], gram)
                 known = grams[at] == gram
-                sums = np.bincount(text[known], values[at[known]], len(texts))
+                sums = np.bincount(text[known], values[at[known]], len(texts)).astype(np.float64)  # integers if nothing is known
                 rows = batch.slice(first, last - first)
                 own = rows.column("row").to_numpy()
                 # A document's own row gets a key that no word has, not NULL, which would gather all of them in one task.
