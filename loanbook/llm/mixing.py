@@ -102,9 +102,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The mixed rows of ``docs``: left out, once, or repeated."""
-    copies = stored(mix_sources(docs, id_col, text_col, source_col).where("copies > 0").groupBy(id_col).agg(F.max("copies").alias("_copies")), "copies")
-    return docs.join(copies, id_col).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    """The mixed rows of ``docs``: left out, once, or repeated.
+
+    Rows with one id are taken together, as are those without an id."""
+    copies = stored(mix_sources(docs, id_col, text_col, source_col).where("copies > 0").groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").alias("_copies")), "copies")
+    return docs.join(copies, F.col(id_col).eqNullSafe(F.col("_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

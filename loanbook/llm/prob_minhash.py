@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from loanbook.llm.components import components
-from loanbook.llm.tables import documents, keep_ids, stored
+from loanbook.llm.tables import documents, join_counted, keep_ids, stored
 from loanbook.llm.words import distinct_shingles, mix, slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-SMALL_BUCKET, BLOCK = 16, 512
+SMALL_BUCKET = 16
+#: The most that one side of a compared block holds on average, whichever is reached first.
+BLOCK, BLOCK_SHINGLES = 512, 1 << 21
 ARRIVALS = 16_384  # about as many are drawn at once
 #: A pair at the similarity 0.8 shares no band once in 17,000 times, and once in 1,000 if all shingles that differ weigh
 #: most and all common ones least (a probability Jaccard similarity of 0.8 / (0.8 + 0.2 * 1.25) = 0.76).
@@ -98,7 +100,8 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             text, shingle, _ = distinct_shingles(texts, SHINGLE_WORDS)
             cuts = (np.searchsorted(text, np.arange(len(texts) + 1)) * 4).astype(np.int32)
             values = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(cuts), pa.py_buffer((shingle >> np.uint64(16)).astype(np.uint32))])
-            yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, last - first), values], names=["id", "shingles"])
+            sizes = pa.array(np.diff(cuts) // 4)
+            yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, last - first), sizes, values], names=["id", "size", "shingles"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,22 +125,26 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     a Jaccard similarity of 0.8 or more of their sets of five-word shingles.
     Its id is the smallest document id in it.  A text of one to four words is
     one shingle; texts without words are alike only if equal; a NULL text
-    stays alone.  Rows with one id share a class.  Other columns are ignored."""
-    members = _members(docs, id_col, text_col)
-    sizes = members.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    return members.join(sizes, "class_id").select(F.col("id").alias(id_col), "class_id", "class_size")
+    stays alone.  Rows with one id share a class.  A row without an id stays alone in
+    a class without an id.  Other columns are ignored."""
+    signed, named = _members(docs, id_col, text_col)
+    sizes = stored(named.groupBy("class_id").agg(F.sum("n").alias("class_size"), F.count("*").alias("texts")), "sizes")
+    sized = stored(join_counted(named, sizes, "class_id", "texts").select("digest", "class_id", "class_size", "n"), "names")
+    classes = join_counted(signed, sized, "digest", "n").select(F.col("id").alias(id_col), "class_id", "class_size")
+    nameless = docs.where(F.col(id_col).isNull()).select(id_col, F.col(id_col).alias("class_id"), F.lit(1).cast("bigint").alias("class_size"))
+    return classes.union(nameless)
 
 
 def _digest(id_col: str, text_col: str) -> Column:
     return F.when(F.col(text_col).isNull(), F.concat(F.lit("null "), F.col(id_col).cast("string"))).otherwise(F.md5(text_col))
 
 
-def _members(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(id, digest, class_id)`` for every row of ``docs``; ``digest`` is that of the text."""
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+def _members(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """``(id, digest)`` for every row with an id, and ``(digest, n, class_id)`` for every text, which ``n`` rows have."""
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     id_type = dict(source.dtypes)["id"]
     signed = stored(source.select("id", "text", _digest("id", "text").alias("digest")).mapInArrow(_band_rows, f"id {id_type}, digest string, buckets array<bigint>"), "signatures")
-    copies = stored(signed.groupBy("digest").agg(F.min("id").alias("first")), "copies")
+    copies = stored(signed.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")), "copies")
     banded = signed.join(copies.select(F.col("first").alias("id")), "id", "left_semi").select("id", F.explode("buckets").alias("bucket"))
     hubs = banded.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", "bucket").alias("o"), "id"))["id"].alias("hub"), F.count("*").alias("n")).where("n > 1")
     shared = stored(banded.join(hubs, "bucket"), "buckets")
@@ -152,14 +159,14 @@ def _members(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     more = _verified(source, pairs).union(_similar_in_blocks(source, rest.where(F.col("n") > SMALL_BUCKET)))
     classes = stored(components(links.union(more)), "classes")
 
-    named = stored(copies.join(classes, copies["first"] == classes["id"], "left").select("digest", F.coalesce("component", "first").alias("class_id")), "names")
-    return signed.select("id", "digest").join(named, "digest").select("id", "digest", "class_id")
+    named = stored(copies.join(classes, copies["first"] == classes["id"], "left").select("digest", "n", F.coalesce("component", "first").alias("class_id")), "names")
+    return signed.select("id", "digest"), named
 
 
 def _shingles_of(source: DataFrame, ids: DataFrame) -> DataFrame:
-    """``(id, shingles)`` of the texts whose id is in ``ids``."""
+    """``(id, size, shingles)`` of the texts whose id is in ``ids``; ``size`` is the number of shingles."""
     wanted = stored(ids.distinct(), "ids")
-    sets = keep_ids(source, wanted, "id").mapInArrow(_shingle_sets, f"id {dict(source.dtypes)['id']}, shingles binary")
+    sets = keep_ids(source, wanted, "id").mapInArrow(_shingle_sets, f"id {dict(source.dtypes)['id']}, size int, shingles binary")
     return stored(sets, "shingles").dropDuplicates(["id"])
 
 
@@ -168,6 +175,7 @@ def _verified(source: DataFrame, pairs: DataFrame) -> DataFrame:
     pairs = stored(pairs, "pairs")
     id_type = dict(source.dtypes)["id"]
     sets = _shingles_of(source, pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
+    sets = sets.drop("size")
     with_both = pairs.join(sets.toDF("b", "y"), "b").join(sets.toDF("a", "x"), "a")
     return stored(with_both.select("a", "b", "x", "y").mapInArrow(_similar, f"a {id_type}, b {id_type}"), "similar")
 
@@ -205,18 +213,19 @@ def _similar_in_block(table: pa.Table) -> pa.Table:
 
 
 def _similar_in_blocks(source: DataFrame, members: DataFrame) -> DataFrame:
-    """Similar pairs of different components inside each bucket of ``(bucket, id, component, n)``.
+    """Similar pairs of different components inside each bucket of ``(bucket, id, component)``.
 
-    A bucket's members are dealt into parts of about ``BLOCK``; every two parts meet in one task."""
+    A bucket's members are dealt into parts of about ``BLOCK`` texts, fewer if these are long; every two parts meet in one task."""
     id_type = dict(source.dtypes)["id"]
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), parts).cast("int")
-    dealt = members.withColumn("parts", parts).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    sets = _shingles_of(source, members.select("id"))
+    parts = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("size") / BLOCK_SHINGLES), F.lit(1)).cast("int")
+    buckets = stored(members.join(sets.select("id", "size"), "id").groupBy("bucket").agg(parts.alias("parts")), "blocks")
+    own = F.pmod(F.xxhash64("id"), "parts").cast("int")
+    dealt = members.join(buckets, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     block = [F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")]
     sides = F.when(F.col("own") == F.col("other"), F.array(F.lit(0), F.lit(1))).otherwise(F.array((F.col("own") > F.col("other")).cast("int")))
     rows = dealt.select("bucket", *block, "id", "component", F.explode(sides).alias("side"))
-    sets = _shingles_of(source, members.select("id"))
-    return stored(rows.join(sets, "id").groupBy("bucket", "i", "j").applyInArrow(_similar_in_block, f"a {id_type}, b {id_type}"), "similar")
+    return stored(rows.join(sets.drop("size"), "id").groupBy("bucket", "i", "j").applyInArrow(_similar_in_block, f"a {id_type}, b {id_type}"), "similar")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,11 +236,14 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each class: the one whose id names the class.
 
-    Of several rows with that id, the one with the smallest digests of text and row is kept."""
+    Of several rows with that id, the one with the smallest digests of text and row is kept.
+    Rows without an id stay."""
     own = F.min(F.when(F.col("id") == F.col("class_id"), F.col("digest")))
-    kept = stored(_members(docs, id_col, text_col).groupBy(F.col("id").alias(id_col)).agg(own.alias("_digest"), F.count("*").alias("_rows")).where("_digest IS NOT NULL"), "kept")
+    signed, named = _members(docs, id_col, text_col)
+    kept = stored(join_counted(signed, named, "digest", "n").groupBy(F.col("id").alias(id_col)).agg(own.alias("_digest"), F.count("*").alias("_rows")).where("_digest IS NOT NULL"), "kept")
     single = docs.join(kept.where("_rows = 1"), id_col, "left_semi")
     # Only rows with a repeated id are shuffled.
     repeated = docs.join(kept.where("_rows > 1"), id_col).where(_digest(id_col, text_col) == F.col("_digest"))
     order = Window.partitionBy(id_col).orderBy(F.md5(F.to_json(F.struct(*docs.columns))))
-    return single.union(repeated.withColumn("_row", F.row_number().over(order)).where("_row = 1").select(*docs.columns))
+    one = repeated.withColumn("_row", F.row_number().over(order)).where("_row = 1").select(*docs.columns)
+    return single.select(*docs.columns).union(one).union(docs.where(F.col(id_col).isNull()))

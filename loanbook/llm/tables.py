@@ -50,3 +50,13 @@ def keep_ids(df: DataFrame, ids: DataFrame, id_col: str, broadcast_rows: int = 2
     if ids.count() <= broadcast_rows:
         ids = F.broadcast(ids)
     return df.join(ids, id_col, "left_semi")
+
+
+def join_counted(rows: DataFrame, keyed: DataFrame, key: str, count_col: str, most: int = 100_000) -> DataFrame:
+    """``rows`` joined with the stored table ``keyed``: one row per ``key``, with the number of ``rows`` that have it.
+
+    Keys of more than ``most`` rows are sent to every executor instead, so that no task gets all rows of
+    one key.  There is at most one such key for every ``most`` rows."""
+    frequent = F.broadcast(keyed.where(F.col(count_col) > most))
+    others = rows.join(frequent.select(key), key, "left_anti").join(keyed.where(F.col(count_col) <= most), key)
+    return others.unionByName(rows.join(frequent, key))

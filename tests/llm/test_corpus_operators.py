@@ -8,8 +8,9 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from loanbook.llm import decontamination, kneser_ney, language_id, mixing, prob_minhash, quality_rules, secrets, token_shards, tool_calls, warc
+from loanbook.llm import decontamination, kneser_ney, language_id, mixing, prob_minhash, quality_rules, secrets, tables, token_shards, tool_calls, warc
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, id string, hash string, size int, n int"
 EXTRA = ("x", "y", 1, 2)  # columns whose names the operators use themselves
@@ -66,6 +67,27 @@ def test_near_duplicates_by_class(docs):
         assert _ids(prob_minhash.without_near_duplicates(docs)) == [1, 4, 5, 6, 7, 8]
 
 
+def test_rows_without_an_id_stay(spark):
+    rows = [(None, LONG, "s"), (None, LONG, "s"), (1, LONG, "s"), (2, EDITED, "s"), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    classes = [(r.doc_id, r.class_id, r.class_size) for r in prob_minhash.near_duplicate_classes(docs).collect()]
+    assert sorted(c for c in classes if c[0]) == [(1, 1, 2), (2, 1, 2)] and classes.count((None, None, 1)) == 3
+    assert [r.doc_id for r in prob_minhash.without_near_duplicates(docs).orderBy("doc_id").collect()] == [None] * 3 + [1]
+    # All copies that the mix may take: nothing is left out.
+    # One source whose target is 1.5 times its size: each row is taken at least once.
+    mixed = mixing.mixture(docs.withColumn("source", F.lit("s")))
+    assert mixed.where("doc_id IS NULL").count() >= 3
+    assert mixed.count() == mixing.mix_sources(docs.withColumn("source", F.lit("s"))).agg(F.sum("copies")).first()[0]
+
+
+def test_frequent_keys_join_like_others(spark):
+    rows = spark.createDataFrame([(i, i % 3 if i % 2 else 7) for i in range(40)], "id int, k int")
+    counted = rows.groupBy("k").agg(F.count("*").alias("n"))
+    for most in (0, 10, 100):
+        joined = tables.join_counted(rows, counted, "k", "n", most).select("id", "k", "n")
+        assert sorted(joined.collect()) == sorted(rows.join(counted, "k").select("id", "k", "n").collect())
+
+
 def test_repeated_blocks_hide_no_near_duplicate():
     texts = []
     for seed in range(200):

@@ -52,9 +52,10 @@ def test_slots_agree_with_the_probability_jaccard_similarity():
     assert max(map(abs, differences)) < 0.1 and abs(np.mean(differences)) < 0.015
 
 
-@pytest.mark.parametrize("small_bucket", [16, 2])
-def test_classes_equal_brute_force(spark, monkeypatch, small_bucket):
+@pytest.mark.parametrize("small_bucket, block_shingles", [(16, 1 << 21), (2, 300)])
+def test_classes_equal_brute_force(spark, monkeypatch, small_bucket, block_shingles):
     monkeypatch.setattr(prob_minhash, "SMALL_BUCKET", small_bucket)
+    monkeypatch.setattr(prob_minhash, "BLOCK_SHINGLES", block_shingles)  # several blocks a bucket
     draw, texts = random.Random(3), []
     for _ in range(60):
         words = _text(draw, draw.randint(30, 200))
