@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.functions import finite, money_sum
+from loanbook.functions import finite, large_money, money, money_sum, readable_date, total_money
 from loanbook.operators.reports import worst_band
 from loanbook.workspace import checkpoint_base
 
@@ -67,3 +67,30 @@ def exposure_concentration(exposure: DataFrame, top: int = 10) -> DataFrame:
         (F.col("_max") / F.col("total_amount")).alias("largest_share"),
         (top_sum / F.col("total_amount")).alias(f"top{top}_share"),
     )
+
+
+def loan_stacking(current_loans: DataFrame, manifest: DataFrame, days: int = 30) -> DataFrame:
+    """Stacks of two or more loans that a borrower took in quick succession.
+
+    Loans belong together if their start dates are at most ``days`` apart, or if others link them by such
+    steps.  ``n_sources`` counts the source systems of their batches, as far as ``manifest`` knows
+    them.  Loans without a borrower or a readable start date are left out.
+
+    Loans are first added up per borrower, start date and source, so that the window over a borrower's dates stays small
+    even for a borrower with a large part of all loans."""
+    loans = current_loans.select("customer_id", readable_date("start_date").alias("start"), "loan_amount", "batch_id")
+    loans = loans.where("customer_id IS NOT NULL AND start IS NOT NULL").join(manifest.select("batch_id", "source_system"), "batch_id", "left")
+    starts = loans.groupBy("customer_id", "start", "source_system").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(money("loan_amount")).alias("exact"), F.sum(large_money("loan_amount")).alias("large")
+    )
+    in_time = Window.partitionBy("customer_id").orderBy("start", "source_system")
+    apart = F.date_diff("start", F.lag("start").over(in_time)) > days
+    stacked = starts.withColumn("_apart", apart.cast("int")).withColumn("_stack", F.coalesce(F.sum("_apart").over(in_time), F.lit(0)))
+    stacks = stacked.groupBy("customer_id", "_stack").agg(
+        F.min("start").alias("first_start"),
+        F.max("start").alias("last_start"),
+        F.sum("n").alias("n_loans"),
+        total_money(F.sum("exact"), F.sum("large")).alias("total_amount"),
+        F.count_distinct("source_system").alias("n_sources"),
+    )
+    return stacks.where("n_loans > 1").drop("_stack")

@@ -1,4 +1,4 @@
-"""The loan book over time: every state of every loan, and exposure per month.
+"""The loan book over time: every state of every loan, exposure per month, and features as of past days.
 
 A loan's events (deliveries and changes) are read in order once.  Each state
 gets the time from which and until which it held, so any past loan table is a
@@ -18,8 +18,9 @@ from loanbook.operators.quality import VALUE_COLUMNS
 from loanbook.operators.scoring import band_rank_expr
 from loanbook.operators.versions import EVENT_ORDER, change_events, record_events
 from loanbook.rules import DEFAULT_BANDS, BandSet
+from loanbook.workspace import checkpoint_base
 
-#: Spans of months are cut into aligned blocks of 1, 2, 4, ... up to 2**BLOCK_LEVELS months.
+#: Spans of months or days are cut into aligned blocks of 1, 2, 4, ... up to 2**BLOCK_LEVELS of them.
 BLOCK_LEVELS = 10
 
 
@@ -46,10 +47,10 @@ def loans_as_of(history: DataFrame, time: datetime | Column) -> DataFrame:
     return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
 
 
-def month_blocks(first: Column, until: Column) -> Column:
+def aligned_blocks(first: Column, until: Column) -> Column:
     """The span ``[first, until)`` as few aligned blocks: structs of ``level`` and ``block``.
 
-    Block ``b`` of level ``k`` holds the months from ``b * 2**k`` on, ``2**k``
+    Block ``b`` of level ``k`` holds the numbers (of months or days) from ``b * 2**k`` on, ``2**k``
     of them.  There are at most two blocks a level, and as many of the last level as it takes."""
     blocks = []
     for k in range(BLOCK_LEVELS):
@@ -79,7 +80,7 @@ def customer_exposure_history(scored_rows: DataFrame, bands: BandSet = DEFAULT_B
     versions = versions.withColumn("_until", F.coalesce(next_month, end)).where("_until > _m AND customer_id IS NOT NULL")
     score = finite("risk_score")
     totals = (
-        versions.withColumn("_b", F.explode(month_blocks(F.col("_m"), F.col("_until"))))
+        versions.withColumn("_b", F.explode(aligned_blocks(F.col("_m"), F.col("_until"))))
         .groupBy("customer_id", "_b")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -102,3 +103,54 @@ def customer_exposure_history(scored_rows: DataFrame, bands: BandSet = DEFAULT_B
     )
     # One row per calendar month, however many loans there are.
     return monthly.join(F.broadcast(months), "_m").select("month", "customer_id", "n_loans", "total_amount", "max_amount", "mean_risk_score", "worst_band")
+
+
+#: Values of a loan's state that a default model may use.
+FEATURES = ("customer_id", "loan_amount", "interest_rate", "credit_score", "debt_to_income_ratio", "payment_history_score")
+DAY_MICROS = 86_400_000_000
+
+
+def first_midnight(time: str) -> Column:
+    """Number of the first day (since 1970) whose 00:00 UTC isn't before ``time``."""
+    micros = F.unix_micros(time)
+    return ((micros + F.pmod(-micros, F.lit(DAY_MICROS))) / DAY_MICROS).cast("int")
+
+
+def point_in_time_features(history: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """What was known of a loan and its borrower at 00:00 UTC of each repayment snapshot, and what came next.
+
+    One row per snapshot without a default that has a later one and a state of its loan in force;
+    ``label`` is ``defaulted`` at the next snapshot.  ``borrower_loans`` and ``borrower_amount`` cover all loans
+    of the borrower in force on that day (NULL without a borrower).  ``history`` comes from
+    :func:`loan_version_history`, best from a saved table, as it is read twice.
+
+    The time for which a state holds is cut into a few blocks of days, which are added up per borrower before
+    they are shuffled.  A snapshot finds its borrower's totals in the blocks that hold its day.  So
+    no task ever gets all loans of a borrower."""
+    in_time = Window.partitionBy("loan_id").orderBy("observed_on")
+    seen = snapshots.select("loan_id", "observed_on", "days_past_due", "defaulted", F.unix_date("observed_on").alias("_day"))
+    seen = seen.withColumn("_next", F.lead("observed_on").over(in_time)).where("_next IS NULL OR _next > observed_on")
+    seen = seen.withColumn("label", F.lead("defaulted").over(in_time)).where("defaulted = 0 AND _next IS NOT NULL")
+    states = history.select("loan_id", *FEATURES, first_midnight("valid_from").alias("_first"), first_midnight("valid_to").alias("_until"))
+    known = seen.join(states, "loan_id").where("_first <= _day AND (_until IS NULL OR _until > _day)")
+    checkpoint_base(history.sparkSession)
+    known = known.select("loan_id", "observed_on", "days_past_due", *FEATURES, "label", "_day").checkpoint(eager=True)
+
+    end = known.agg(F.max("_day") + 1).scalar()
+    held = states.withColumn("_until", F.least("_until", end)).where("_first < _until AND customer_id IS NOT NULL")
+    totals = (
+        held.withColumn("_b", F.explode(aligned_blocks(F.col("_first"), F.col("_until"))))
+        .groupBy("customer_id", "_b")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(money("loan_amount")).alias("exact"), F.sum(large_money("loan_amount")).alias("large"))
+    )
+    blocks = [F.struct(F.lit(k).alias("level"), F.shiftright("_day", k).alias("block")) for k in range(BLOCK_LEVELS + 1)]
+    days = known.where("customer_id IS NOT NULL").select("customer_id", "_day").distinct()
+    borrowers = (
+        days.withColumn("_b", F.explode(F.array(*blocks)))
+        .join(totals, ["customer_id", "_b"])
+        .groupBy("customer_id", "_day")
+        .agg(F.sum("n").alias("borrower_loans"), total_money(F.sum("exact"), F.sum("large")).alias("borrower_amount"))
+    )
+    return known.join(borrowers, ["customer_id", "_day"], "left").select(
+        "loan_id", "observed_on", "days_past_due", *FEATURES, "borrower_loans", "borrower_amount", "label"
+    )

@@ -39,9 +39,9 @@ def test_last_month_of_exposures_is_today(spark, tdir):
     assert_same_rows(rows_of_spark(months.where(F.col("month") == last).drop("month")), rows_of_spark(book.customer_exposure(spark, tdir)))
 
 
-def test_month_blocks_cover_a_span_once(spark):
+def test_aligned_blocks_cover_a_span_once(spark):
     spans = [(a, b) for a in (24_240, 24_241, 24_255) for b in (24_241, 24_242, 24_256, 24_300, 40_000) if a < b]
-    rows = spark.createDataFrame(spans, "a int, b int").withColumn("blocks", history.month_blocks(F.col("a"), F.col("b"))).collect()
+    rows = spark.createDataFrame(spans, "a int, b int").withColumn("blocks", history.aligned_blocks(F.col("a"), F.col("b"))).collect()
     for a, b, blocks in rows:
         assert sorted(m for k, n in blocks for m in range(n << k, n + 1 << k)) == list(range(a, b))
         assert len(blocks) <= 2 * history.BLOCK_LEVELS + (b - a >> history.BLOCK_LEVELS) + 1
