@@ -20,7 +20,7 @@ from loanbook.operators.versions import EVENT_ORDER, change_events, record_event
 from loanbook.rules import DEFAULT_BANDS, BandSet
 from loanbook.workspace import checkpoint_base
 
-#: Spans of months or days are cut into aligned blocks of 1, 2, 4, ... up to 2**BLOCK_LEVELS of them.
+#: Spans of days are cut into aligned blocks of 1, 2, 4, ... up to 2**BLOCK_LEVELS of them.
 BLOCK_LEVELS = 10
 
 
@@ -50,7 +50,7 @@ def loans_as_of(history: DataFrame, time: datetime | Column) -> DataFrame:
 def aligned_blocks(first: Column, until: Column) -> Column:
     """The span ``[first, until)`` as few aligned blocks: structs of ``level`` and ``block``.
 
-    Block ``b`` of level ``k`` holds the numbers (of months or days) from ``b * 2**k`` on, ``2**k``
+    Block ``b`` of level ``k`` holds the numbers (of days) from ``b * 2**k`` on, ``2**k``
     of them.  There are at most two blocks a level, and as many of the last level as it takes."""
     blocks = []
     for k in range(BLOCK_LEVELS):
@@ -67,40 +67,41 @@ def customer_exposure_history(scored_rows: DataFrame, bands: BandSet = DEFAULT_B
     """Exposure per month with deliveries and non-NULL borrower, as it was at the month's end.
 
     ``scored_rows`` are all delivered loan rows with score and band.  A version of a loan counts from
-    its month until the month of the next one.  That span is cut into a few
-    blocks of months; rows are added up per borrower and block, and only these totals are
-    spread over the months.  So no month is computed from the start, and a borrower
-    with a large part of all loans reaches the shuffle as a few totals per task."""
+    its month until the month of the next one.  Versions of one borrower with the same span are first added
+    up, so a borrower with a large part of all loans has at most one row for every two months.  These
+    spans are cut where any span of the borrower begins or ends, and added up between the cuts, where the
+    exposure stays the same.  It is repeated for each month last, on its way to the output, so what is
+    shuffled grows with the number of loans, not with the months for which they count."""
     day = utc_date(F.col("received_at"))
     number = (F.year(day) * 12 + F.month(day)).cast("int")
     months = scored_rows.select(number.alias("_m"), month_label(day).alias("month")).distinct()
     end = months.agg(F.max("_m") + 1).scalar()
-    versions = scored_rows.withColumn("_m", number)
+    versions = scored_rows.select("loan_id", "received_at", "customer_id", "loan_amount", "risk_score", "risk_category", number.alias("_m"))
     next_month = F.lead("_m").over(Window.partitionBy("loan_id").orderBy("received_at"))
     versions = versions.withColumn("_until", F.coalesce(next_month, end)).where("_until > _m AND customer_id IS NOT NULL")
     score = finite("risk_score")
-    totals = (
-        versions.withColumn("_b", F.explode(aligned_blocks(F.col("_m"), F.col("_until"))))
-        .groupBy("customer_id", "_b")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(money("loan_amount")).alias("exact"),
-            F.sum(large_money("loan_amount")).alias("large"),
-            F.max(finite("loan_amount")).alias("most"),
-            F.sum(score).alias("scores"),
-            F.count(score).alias("n_scores"),
-            F.max(band_rank_expr(F.col("risk_category"), bands)).alias("band"),
-        )
+    spans = versions.groupBy("customer_id", "_m", "_until").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(money("loan_amount")).alias("exact"),
+        F.sum(large_money("loan_amount")).alias("large"),
+        F.max(finite("loan_amount")).alias("most"),
+        F.sum(score).alias("scores"),
+        F.count(score).alias("n_scores"),
+        F.max(band_rank_expr(F.col("risk_category"), bands)).alias("band"),
     )
-    start = F.expr("shiftleft(_b.block, _b.level)")
-    spread = totals.withColumn("_m", F.explode(F.sequence(start, start + F.expr("shiftleft(1, _b.level)") - 1)))
-    monthly = spread.groupBy("customer_id", "_m").agg(
+    borrower = Window.partitionBy("customer_id")
+    cuts = F.array_sort(F.array_union(F.collect_set("_m").over(borrower), F.collect_set("_until").over(borrower)))
+    inside = F.filter("_cuts", lambda cut: (cut >= F.col("_m")) & (cut <= F.col("_until")))
+    pieces = spans.withColumn("_cuts", cuts).withColumn("_cuts", inside)
+    pieces = pieces.withColumn("_piece", F.explode(F.transform(F.sequence(F.lit(1), F.size("_cuts") - 1), lambda i: F.struct(F.get("_cuts", i - 1).alias("first"), F.get("_cuts", i).alias("until")))))
+    steady = pieces.groupBy("customer_id", "_piece").agg(
         F.sum("n").alias("n_loans"),
         total_money(F.sum("exact"), F.sum("large")).alias("total_amount"),
         F.max("most").alias("max_amount"),
         F.try_divide(F.sum("scores"), F.sum("n_scores")).alias("mean_risk_score"),
         F.element_at(F.array(*map(F.lit, bands.labels)), F.max("band")).alias("worst_band"),
     )
+    monthly = steady.withColumn("_m", F.explode(F.sequence(F.col("_piece.first"), F.col("_piece.until") - 1)))
     # One row per calendar month, however many loans there are.
     return monthly.join(F.broadcast(months), "_m").select("month", "customer_id", "n_loans", "total_amount", "max_amount", "mean_risk_score", "worst_band")
 

@@ -39,6 +39,12 @@ def test_last_month_of_exposures_is_today(spark, tdir):
     assert_same_rows(rows_of_spark(months.where(F.col("month") == last).drop("month")), rows_of_spark(book.customer_exposure(spark, tdir)))
 
 
+def test_exposures_are_repeated_per_month_after_the_last_shuffle(spark, capsys):
+    plans.customer_exposure_history(spark, tables_dir("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Generate explode(sequence(") < plan.index("Exchange hashpartitioning")
+
+
 def test_aligned_blocks_cover_a_span_once(spark):
     spans = [(a, b) for a in (24_240, 24_241, 24_255) for b in (24_241, 24_242, 24_256, 24_300, 40_000) if a < b]
     rows = spark.createDataFrame(spans, "a int, b int").withColumn("blocks", history.aligned_blocks(F.col("a"), F.col("b"))).collect()
