@@ -9,6 +9,7 @@ from loanbook.operators import reports, scoring
 from loanbook.plans import jobs, portfolio, tables
 from loanbook.rules import Rules
 from loanbook.sources import files
+from tests.conftest import tables_dir
 
 REDUCED = Rules(
     name="reduced",
@@ -162,3 +163,10 @@ def test_csv_declared_schema_replaces_inference(spark, tdir, tmp_path):
     assert dict(declared.dtypes)["batch_id"] == "bigint" and dict(declared.dtypes)["start_date"] == "string"
     assert dict(inferred.dtypes)["received_at"] == "timestamp"
     assert declared.count() == inferred.count() == tables.loan_records(spark, tdir).count()
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(files, "CSV_ROWS_PER_FILE", 50)
+    saved = jobs.write_scored_csv(spark, tables_dir("sf0.001"))
+    per_file = saved.groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in per_file) == 50
