@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loanbook import workspace
 from loanbook.operators import drift, history, repayments, versions
 from loanbook.plans import book, history as plans, monthly, portfolio, quality, tables
 from tests.conftest import assert_matches_sql, assert_same_rows, rows_of_spark, tables_dir
@@ -157,3 +158,12 @@ def test_running_a_month_again_replaces_that_month_only(spark, tmp_path):
     rows = monthly.month_results(spark, results, "scored").groupBy("run_month").count().collect()
     assert {r.run_month: r["count"] for r in rows} == {m: r.total_records for m, r in after.items()}
     assert monthly.month_results(spark, results, "flagged").where(F.col("run_month") == changed).count() == after[changed].n_flagged == 0
+
+
+def test_stacking_shuffles_into_more_partitions_for_more_loans(spark, monkeypatch):
+    name, seen, run = "spark.sql.shuffle.partitions", [], plans.exposure.loan_stacking
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(plans.exposure, "loan_stacking", lambda *given: seen.append(int(spark.conf.get(name))) or run(*given))
+    before, n_rows = spark.conf.get(name), tables.loan_records(spark, tables_dir("sf0.001")).count()
+    plans.loan_stacking(spark, tables_dir("sf0.001"))
+    assert seen == [n_rows // 100] and seen[0] > int(before) == int(spark.conf.get(name))
