@@ -167,3 +167,12 @@ def test_stacking_shuffles_into_more_partitions_for_more_loans(spark, monkeypatc
     before, n_rows = spark.conf.get(name), tables.loan_records(spark, tables_dir("sf0.001")).count()
     plans.loan_stacking(spark, tables_dir("sf0.001"))
     assert seen == [n_rows // 100] and seen[0] > int(before) == int(spark.conf.get(name))
+
+
+def test_features_shuffle_into_more_partitions_for_more_states(spark, monkeypatch):
+    name, seen, run = "spark.sql.shuffle.partitions", [], history.point_in_time_features
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(history, "point_in_time_features", lambda *given: seen.append((int(spark.conf.get(name)), sum(t.count() for t in given))) or run(*given))
+    before = spark.conf.get(name)
+    plans.point_in_time_features(spark, tables_dir("sf0.001"))
+    assert [n for n, _ in seen] == [rows // 100 for _, rows in seen] and seen[0][0] > int(before) == int(spark.conf.get(name))
