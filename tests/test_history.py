@@ -76,6 +76,27 @@ def test_drift_equals_a_plain_comparison(spark, tdir, ranges):
         assert distance is None or math.isclose(found[key][2], distance, abs_tol=1e-12)
 
 
+def test_drift_counts_few_values_one_by_one(spark, monkeypatch):
+    draw, counted, inside = np.random.default_rng(3), [], drift._values_inside
+    months = {month: draw.normal(shift, 1, 20_000) for month, shift in (("2024-01", 0), ("2024-02", 0), ("2024-03", 0.1))}
+    rows = spark.createDataFrame([(f"{month}-05", float(v)) for month, values in months.items() for v in values], "received_at string, x double")
+    monkeypatch.setattr(drift, "_values_inside", lambda *given: counted.append(inside(*given)) or counted[0])
+    found = {r.month: r.distance for r in drift.field_drift_by_month(rows.withColumn("received_at", F.to_timestamp("received_at")), ["x"]).collect()}
+    for before, month in (("2024-01", "2024-02"), ("2024-02", "2024-03")):
+        at = np.concatenate([months[before], months[month]])
+        share = lambda m: np.searchsorted(np.sort(months[m]), at, "right") / 20_000
+        assert math.isclose(found[month], np.abs(share(month) - share(before)).max(), abs_tol=1e-12)
+    assert 0 < counted[0].count() < 4_000
+
+
+@pytest.mark.parametrize("ranges", [2, 2_000])
+def test_drift_of_repeated_signed_zero_and_infinite_values(spark, ranges):
+    months = {"2024-01": [0.0, -0.0, 1.0, math.inf, None], "2024-02": [-0.0, 0.0, 1.0, math.inf, math.nan], "2024-04": [-math.inf, 0.0, 0.0, 2.0]}
+    rows = spark.createDataFrame([(f"{month}-05", v, None) for month, values in months.items() for v in values], "received_at string, x double, empty double")
+    found = drift.field_drift_by_month(rows.withColumn("received_at", F.to_timestamp("received_at")), ["x", "empty"], ranges)
+    assert sorted(map(tuple, found.collect())) == [("x", "2024-01", 4, None, None), ("x", "2024-02", 4, "2024-01", 0.0), ("x", "2024-04", 4, "2024-02", 0.25)]
+
+
 def test_instalments_repay_each_loan(spark):
     loans = [
         ("m", 1200.0, 12.0, "2023-01-31", "2023-12-31", "monthly "),
