@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+import uuid
 from collections import Counter
 
 import pytest
 
-from loanbook.llm import kneser_ney
+from loanbook.llm import kneser_ney, tables
 
 
 def _sentence(draw: random.Random, letters: str, between: str) -> str:
@@ -63,6 +64,26 @@ def test_perplexities_equal_a_plain_model(spark, monkeypatch, frequent):
     assert [got[i] for i in range(61)] == pytest.approx(_plain_perplexities(texts[:40], [*texts, "never seen a"]), rel=1e-9)
 
 
+def test_grams_in_many_packets_find_their_values(spark, monkeypatch):
+    for name, value in {"FREQUENT": 5, "PART": 1, "WAITING": 40}.items():
+        monkeypatch.setattr(kneser_ney, name, value)
+    draw = random.Random(9)
+    texts = [" ".join(str(int(draw.paretovariate(0.7))) for _ in range(draw.randint(1, 60))) for _ in range(80)]
+    # Ids repeat or are missing, and so do texts.
+    rows = [(None if i % 9 == 0 else i // 2, None, t) for i, t in enumerate([*texts, *texts[:9]])]
+    docs = spark.createDataFrame(rows, "id int, stratum string, text string")
+    learned = spark.createDataFrame([(t,) for t in texts[:50]], "text string")
+    got = sorted(r.perplexity for r in kneser_ney.score(docs, *kneser_ney.train(learned)).collect())
+    assert got == pytest.approx(sorted(_plain_perplexities(texts[:50], [t for _, _, t in rows])), rel=1e-9)
+
+
+def test_counts_are_removed_once_the_model_is_made(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tables, "shared_work_dir", lambda _, purpose: f"{tmp_path}/{purpose}/{uuid.uuid4().hex}")
+    model, _ = kneser_ney.train(spark.createDataFrame([("a b a c",), ("b a",)], "text string"))
+    assert {f.parent.parent.name for f in tmp_path.rglob("*.parquet")} == {"model"}
+    assert model.count() == 5 + 7  # a, b, c, start and end; pairs
+
+
 def test_disorder_is_seen_in_every_script(spark):
     draw, rows = random.Random(6), []
     for stratum, letters, between in [("en", "abcdefghijklmnop", " "), ("ru", "абвгдежзиклмнопр", " "), ("zh", "天地人日月山水火木金土石田禾米竹", "")]:
