@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.byte_tokens import ByteTokenizer
+from loanbook.llm.byte_tokens import ByteTokenizer, together
 from loanbook.llm.tables import documents, stored
 
 CAPACITY = 1024
@@ -172,10 +172,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
 
         pool: list[Piece] = []
         full: list[list[Piece]] = []
-        for batch in batches:
+        for batch in together(batches):
             id_type = batch.column("id").type
-            for document, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                tokens = tokenizer.encode(text.as_py() or "") + end
+            for document, tokens in zip(batch.column("id").to_pylist(), tokenizer.encode(batch.column("text"))):
+                tokens += end
                 rest = Piece(document, tokens, 0, len(tokens) // 4)
                 while rest.length >= CAPACITY:
                     window, rest = rest.cut(CAPACITY)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from loanbook.llm.byte_tokens import CUT, SPACE
+from loanbook.llm.byte_tokens import CUT, SPACE, byte_letters
 from loanbook.llm.remembered import Remembered
 from loanbook.llm.tables import documents, stored
 
@@ -35,15 +35,6 @@ MOST_PARTS = 200_000
 SHIFT = 40
 
 
-def byte_letters() -> dict[str, int]:
-    """The byte behind each character of a byte-level vocabulary.
-
-    A visible byte is written as the character of its number, all others in turn as characters from U+0100 on."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(0x100 + k): b for k, b in enumerate(others)}
-
-
 def linkable_pairs(first: dict[int, bytes], second: dict[int, bytes]) -> list[tuple[int, int]]:
     """All pairs of a token of each vocabulary that can end at one place, in a fixed order."""
     by_bytes: dict[bytes, list[int]] = {}

@@ -4,10 +4,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from loanbook.llm import packing
+from loanbook.llm import byte_tokens, packing
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD_TEXTS = ["", None, "a", " ", "  two  spaces ", "tab\t end\n", "naïve 日本語  x", "<|endoftext|> as text<|endoftext|>", "don't  stop. Now,  'tis\n\n  it ", "x" * 5000, "end. ", " a, b.\nc. d", "a\n b. c", "é. ß, 日.", "\nx y.\nz's it's.\n\na b\n", "a$$$ it'' x's' ...'s 't a.<|endoftext|>. \x1c\nb", "a\r\nb c\n\x1fd"]
@@ -64,3 +65,38 @@ def test_windows_fill_up_although_pieces_are_large():
     full, rest = packing.fill(pool)
     assert [sum(p.length for p in w) for w in full] == [1024] * 3 and sum(p.length for p in rest) == 4090 - 3 * 1024
     assert [sum(p.length for p in w) for w in packing.short_windows(rest)] == [512, 256, 128, 64, 32, 16, 8, 2]
+
+
+FRAGMENTS = [" ", " ", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x1c", "\x00", "\u00a0", "the", "Stop", "é", "ÿ", "×", "ª", "ß", "ſ", "İ", "日本", "и", "12", "²", ".", ",", "'", "'s", "'ll", "--", "<", "<|endoftext|>", "“", "_", "🙂"]
+
+
+def test_ids_of_mixed_texts(monkeypatch):
+    draw = random.Random(7)
+    texts = [None, *("".join(draw.choices(FRAGMENTS, k=draw.randint(0, 14))) for _ in range(4000))]
+    whole = Tokenizer.from_file(TOKENIZER)
+    want = [whole.encode(text or "", add_special_tokens=False).ids for text in texts]
+    for size in (1, 2000, 32 << 20):
+        monkeypatch.setattr(byte_tokens, "TOGETHER", size)
+        some = texts if size > 1 else texts[:50]
+        found = byte_tokens.ByteTokenizer(TOKENIZER).encode(pa.array(some, pa.string()))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == want[: len(some)]
+
+
+def test_new_words_are_encoded_many_at_a_time():
+    class Counted:
+        def __init__(self, inner):
+            self.inner, self.calls = inner, 0
+
+        def __getattr__(self, name):
+            def call(*args, **options):
+                self.calls += 1
+                return getattr(self.inner, name)(*args, **options)
+
+            return call
+
+    tokenizer = byte_tokens.ByteTokenizer(TOKENIZER)
+    tokenizer.model, tokenizer.tokenizer = Counted(tokenizer.model), Counted(tokenizer.tokenizer)
+    words = ["".join("aeioustrné"[int(d)] for d in str(n)) for n in range(10_000, 13_000)]
+    texts = [" ".join(["So", *(word + mark for word in words[i : i + 100] for mark in ("", ",", ".\nAnd"))]) for i in range(0, 3000, 100)]
+    assert len(list(tokenizer.encode(pa.array(texts)))) == 30
+    assert tokenizer.model.calls + tokenizer.tokenizer.calls <= 100
